@@ -93,7 +93,9 @@ def rows_of(pdf, digits):
         vals = []
         for v in rec:
             if hasattr(v, "isoformat"):
-                v = str(v)[:19]
+                v = str(v)[:19].replace("T", " ")
+                if v.endswith(" 00:00:00"):
+                    v = v[:10]
             vals.append(_norm(v, digits))
         out.append(tuple(vals))
     return cols, sorted(out, key=_sort_key)
