@@ -81,5 +81,6 @@ def dedup_events(events: DataFrame, types: list[str] | None = None,
     return df.dropDuplicates(["event_id"])
 
 
-def has_location(df: DataFrame) -> Column:
+def has_location() -> Column:
+    """Both coordinates of the start location are known."""
     return F.col("x").isNotNull() & F.col("y").isNotNull()
