@@ -240,11 +240,12 @@ def team_match_stats(matches: DataFrame, events: DataFrame) -> DataFrame:
     per_team = _team_match_event_counts(events).select("match_id", "team_id", *cols)
     s = _sides(m, per_team, cols)
 
-    def side(prefix, opp, team, opp_team, goals, home_flag):
+    def side(prefix, opp, team, opp_team, goals, against, home_flag):
         total_passes = F.col("home_passes") + F.col("away_passes")
         return F.struct(
             F.col(team).alias("team_id"), F.col(opp_team).alias("opponent_id"), F.lit(home_flag).alias("home"),
-            F.col(goals).alias("goals"),
+            F.col(goals).alias("goals"), F.col(against).alias("goals_against"),
+            F.col(f"{prefix}_passes").cast("bigint").alias("passes"),
             F.col(f"{prefix}_shots").cast("bigint").alias("shots"),
             F.col(f"{prefix}_shots_on_target").cast("bigint").alias("shots_on_target"),
             F.col(f"{prefix}_xg").cast("double").alias("xg"),
@@ -258,8 +259,8 @@ def team_match_stats(matches: DataFrame, events: DataFrame) -> DataFrame:
     return s.select(
         "match_id", "pool_id", "competition_id", "season_id", "kickoff", "match_week",
         F.inline(F.array(
-            side("home", "away", "home_team_id", "away_team_id", "home_score", 1),
-            side("away", "home", "away_team_id", "home_team_id", "away_score", 0),
+            side("home", "away", "home_team_id", "away_team_id", "home_score", "away_score", 1),
+            side("away", "home", "away_team_id", "home_team_id", "away_score", "home_score", 0),
         )),
     )
 
