@@ -66,3 +66,51 @@ def hash_fraction(key: Column, seed: int) -> Column:
 def hash_split(key: Column, seed: int, train_fraction: float) -> Column:
     """'train' for the seeded ``train_fraction`` of keys, else 'test' (no sort needed)."""
     return F.when(hash_fraction(key, seed) < train_fraction, F.lit("train")).otherwise(F.lit("test"))
+
+
+def running_totals(df: DataFrame, order: list[str], values: list[str], by: list[str] | None = None,
+                   prefix: str = "cum_", rank: str | None = None) -> DataFrame:
+    """Running sums of ``values`` (and optionally a 1-based rank) in a total ``order``.
+
+    The same range-bucket scheme as ``global_rank``: bucket totals become
+    offsets, and the window inside a bucket spans only that bucket.
+    """
+    by = list(by or [])
+    t = with_range_bucket(df, F.col(order[0]))
+    totals = t.groupBy(*by, "_bucket").agg(
+        F.count(F.lit(1)).alias("_c"), *[F.sum(v).alias(f"_t_{v}") for v in values])
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *by, "_bucket",
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+        *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values])
+    t = t.join(offsets, by + ["_bucket"], "inner")
+    inner = (Window.partitionBy(*by, "_bucket").orderBy(*[F.col(c) for c in order])
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for v in values:
+        t = t.withColumn(f"{prefix}{v}", F.col(f"_o_{v}") + F.sum(v).over(inner))
+    if rank:
+        t = t.withColumn(rank, (F.col("_off") + F.count(F.lit(1)).over(inner)).cast("bigint"))
+    return t.drop("_bucket", "_off", *[f"_o_{v}" for v in values])
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: list[float]) -> DataFrame:
+    """Exact quantiles per group with linear interpolation between order statistics.
+
+    Values are ranked per group without collecting a group into one task; for
+    probability q the two order statistics at 1-based positions floor and ceil
+    of 1 + q(n - 1) are picked out and interpolated. One row per (group, q).
+    """
+    v = df.select(group, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = global_rank(v, ["_v"], by=[group], name="_pos")
+    n = v.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    targets = n.select(group, "_n", F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q"))
+    targets = targets.withColumn("_h", F.lit(1.0) + F.col("q") * (F.col("_n") - 1))
+    targets = targets.select(group, "q", "_h", F.floor("_h").alias("_lo"), F.ceil("_h").alias("_hi"))
+    picks = targets.select(group, "q", "_h", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos"))
+    joined = picks.join(ranked, [group, "_pos"], "inner")
+    return joined.groupBy(group, "q").agg(
+        F.min(F.struct("_pos", "_v")).alias("lo"), F.max(F.struct("_pos", "_v")).alias("hi"),
+        F.first("_h").alias("_h"),
+    ).select(group, "q", (F.col("lo._v") + (F.col("_h") - F.col("lo._pos")) * (F.col("hi._v") - F.col("lo._v")))
+             .alias("quantile"))

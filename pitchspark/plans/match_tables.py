@@ -211,23 +211,37 @@ SCORE_RECONCILIATION_SQL = _with(CANONICAL_MATCHES_SQL, DEDUPLICATED_EVENTS_SQL,
 SELECT *, home_goals_events = home_score AND away_goals_events = away_score AS agrees FROM s
 """
 
-TEAM_MATCH_STATS_SQL = _with(CANONICAL_MATCHES_SQL, DEDUPLICATED_EVENTS_SQL, _PER_TEAM_EVENTS_SQL) + """
-, w AS (SELECT DISTINCT match_id FROM pt),
-sides AS (
-  SELECT pm.match_id, home_team_id AS team_id, away_team_id AS opponent_id, 1 AS home, match_week, home_score AS goals
-  FROM pm JOIN w USING (match_id)
-  UNION ALL
-  SELECT pm.match_id, away_team_id, home_team_id, 0, match_week, away_score FROM pm JOIN w USING (match_id)),
-tot AS (SELECT match_id, sum(passes) AS all_passes FROM pt GROUP BY match_id)
-SELECT s.match_id, s.team_id, s.opponent_id, s.home, s.match_week, s.goals,
-       coalesce(a.shots, 0)::BIGINT AS shots, coalesce(a.sot, 0)::BIGINT AS shots_on_target,
-       coalesce(a.xg, 0)::DOUBLE AS xg, coalesce(o.xg, 0)::DOUBLE AS opponent_xg,
-       CASE WHEN tot.all_passes > 0 THEN 100.0 * coalesce(a.passes, 0) / tot.all_passes ELSE 50.0 END AS possession,
-       CASE WHEN a.passes > 0 THEN 100.0 * a.completed / a.passes END AS pass_accuracy
-FROM sides s
-LEFT JOIN pt a ON a.match_id = s.match_id AND a.team_id = s.team_id
-LEFT JOIN pt o ON o.match_id = s.match_id AND o.team_id = s.opponent_id
-JOIN tot ON tot.match_id = s.match_id
+# Team-match modelling rows as a common table expression ``tms`` (needs m, pm, ev, pt).
+TEAM_MATCH_STATS_CTE = """
+tms AS (
+  WITH w AS (SELECT DISTINCT match_id FROM pt),
+  sides AS (
+    SELECT pm.match_id, competition_id, season_id, kickoff, home_team_id AS team_id, away_team_id AS opponent_id,
+           1 AS home, match_week, home_score AS goals, away_score AS goals_against
+    FROM pm JOIN w USING (match_id)
+    UNION ALL
+    SELECT pm.match_id, competition_id, season_id, kickoff, away_team_id, home_team_id, 0, match_week, away_score,
+           home_score
+    FROM pm JOIN w USING (match_id)),
+  tot AS (SELECT match_id, sum(passes) AS all_passes FROM pt GROUP BY match_id)
+  SELECT s.match_id, s.competition_id, s.season_id, s.kickoff, s.team_id, s.opponent_id, s.home, s.match_week,
+         s.goals, s.goals_against,
+         coalesce(a.shots, 0)::BIGINT AS shots, coalesce(a.sot, 0)::BIGINT AS shots_on_target,
+         coalesce(a.xg, 0)::DOUBLE AS xg, coalesce(o.xg, 0)::DOUBLE AS opponent_xg,
+         CASE WHEN tot.all_passes > 0 THEN 100.0 * coalesce(a.passes, 0) / tot.all_passes ELSE 50.0 END
+           AS possession,
+         CASE WHEN a.passes > 0 THEN 100.0 * a.completed / a.passes END AS pass_accuracy,
+         coalesce(a.passes, 0)::BIGINT AS passes
+  FROM sides s
+  LEFT JOIN pt a ON a.match_id = s.match_id AND a.team_id = s.team_id
+  LEFT JOIN pt o ON o.match_id = s.match_id AND o.team_id = s.opponent_id
+  JOIN tot ON tot.match_id = s.match_id)"""
+
+TEAM_MATCH_STATS_SQL = _with(CANONICAL_MATCHES_SQL, DEDUPLICATED_EVENTS_SQL, _PER_TEAM_EVENTS_SQL,
+                             TEAM_MATCH_STATS_CTE) + """
+SELECT match_id, team_id, opponent_id, home, match_week, goals, shots, shots_on_target, xg, opponent_xg,
+       possession, pass_accuracy
+FROM tms
 """
 
 PPDA_SQL = _with(CANONICAL_MATCHES_SQL, DEDUPLICATED_EVENTS_SQL, _PER_TEAM_EVENTS_SQL) + """
