@@ -40,3 +40,25 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """A fresh folder for written tables and stream state under the shared checkpoint folder.
+
+    The cluster names its shared folder in ``spark.checkpoint.dir``. A local
+    session without one gets a new temporary folder, set as its checkpoint
+    folder; on a cluster the setting is required, because executors must all
+    see the folder.
+    """
+    import tempfile
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if not base:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        base = tempfile.mkdtemp(prefix="pitchspark-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = checkpoint_dir(spark) or base
+    return "/".join([base.rstrip("/"), "pitchspark", *parts, uuid.uuid4().hex])
