@@ -62,3 +62,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
         base = checkpoint_dir(spark) or base
     return "/".join([base.rstrip("/"), "pitchspark", *parts, uuid.uuid4().hex])
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
+
+    Iterative jobs call this once per round, so the plan of round n does not
+    hold every earlier round. The checkpoint is reliable storage, so a lost
+    executor does not force recomputation of the earlier rounds.
+    """
+    spark = df.sparkSession
+    if not checkpoint_dir(spark):
+        work_dir(spark, "checkpoints")
+    return df.checkpoint(eager=True)
