@@ -94,3 +94,20 @@ def predict_tree(tree: TreeArrays, x: np.ndarray) -> np.ndarray:
         f = tree.feature[node[idx]]
         go_left = x[idx, f] <= tree.threshold[node[idx]]
         node[idx] = np.where(go_left, tree.left[node[idx]], tree.right[node[idx]])
+
+
+ROWS_PER_PARTITION = 200_000
+
+
+def sized_for_training(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Cache the training rows in as many partitions as their size needs.
+
+    Iterative MLlib fits run several small jobs per iteration; a few thousand
+    rows spread over many partitions pay task overhead for nothing, while a
+    large table keeps one partition per ``rows_per_partition`` rows.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    out = df.coalesce(parts) if parts < current else df.repartition(parts)
+    return out.cache()
