@@ -67,7 +67,7 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kfold_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous and goal-stratified 5-fold ids of team-match rows."""
-    s = stats_rows(spark, data_dir).select("match_id", "team_id", "goals")
+    s = stats_rows(spark, data_dir).select("match_id", "team_id", "goals").cache()
     return sp.kfold_assign(s, ["match_id", "team_id"], k=5, stratify="goals") \
         .select("match_id", "team_id", "fold", "stratified_fold")
 
