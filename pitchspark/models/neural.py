@@ -1,12 +1,13 @@
 """Small dense networks trained data-parallel over Spark partitions.
 
 The weights are model-sized (a few thousand numbers) and live on the driver.
-Each epoch is one Spark job: every partition runs the forward and backward
-pass over its rows with NumPy (``mapInPandas`` with Arrow batches) and returns
-the summed loss and gradients, which the driver adds up and feeds to Adam.
-This is full-batch training: one step per pass over the data, which keeps the
-number of jobs at the number of epochs. Rows with role ``valid`` only add to
-the validation loss, which drives early stopping.
+Every partition runs the forward and backward passes over its rows with
+NumPy (``mapInPandas`` with Arrow batches).
+Each round is one Spark job: every partition takes a few full-batch Adam
+steps on its rows and the driver averages the weights by row count, so the
+number of jobs is the number of epochs divided by the steps per round. Rows
+with role ``valid`` only add to the validation loss, which drives early
+stopping.
 """
 
 from __future__ import annotations
@@ -165,77 +166,124 @@ def poisson_heads(net: Network, x: np.ndarray, y: np.ndarray):
     return loss, 0, grads
 
 
-def _partition_step(net: Network, objective):
+def _pack(arrays: list[np.ndarray]) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, *arrays)
+    return buf.getvalue()
+
+
+def _unpack(blob: bytes) -> list[np.ndarray]:
+    data = np.load(io.BytesIO(blob))
+    return [data[f"arr_{i}"] for i in range(len(data.files))]
+
+
+ADAM = (0.9, 0.999, 1e-8)
+
+
+def _adam_step(weights, m, v, grads, step, lr, weight_decay):
+    b1, b2, eps = ADAM
+    out_w, out_m, out_v = [], [], []
+    for w, mi, vi, g in zip(weights, m, v, grads):
+        g = g + weight_decay * w
+        mi = b1 * mi + (1 - b1) * g
+        vi = b2 * vi + (1 - b2) * g * g
+        mh = mi / (1 - b1 ** step)
+        vh = vi / (1 - b2 ** step)
+        out_w.append(w - lr * mh / (np.sqrt(vh) + eps))
+        out_m.append(mi)
+        out_v.append(vi)
+    return out_w, out_m, out_v
+
+
+def _labels(objective, y):
+    return y[:, 0].astype(int) if objective is softmax_ce else y
+
+
+def _partition_round(net: Network, objective, state: bytes, first_step: int, steps: int, lr: float,
+                     weight_decay: float):
+    """One round on a partition: validation loss at the incoming weights, then ``steps`` Adam
+    steps on the partition's training rows; returns the new weights and moments with the row counts."""
     def run(batches):
-        tl, tn, tc, vl, vn = 0.0, 0, 0, 0.0, 0
-        acc = None
-        for pdf in batches:
-            if not len(pdf):
-                continue
+        frames = [pdf for pdf in batches if len(pdf)]
+        arrays = _unpack(state)
+        k = len(arrays) // 3
+        w, m, v = arrays[:k], arrays[k:2 * k], arrays[2 * k:]
+        local = Network(net.body, net.heads, [a.copy() for a in w])
+        history = np.zeros((steps, 3))
+        vl, vn, tn = 0.0, 0, 0
+        if frames:
+            pdf = pd.concat(frames, ignore_index=True)
             x = np.stack(pdf["x"].to_numpy())
             y = np.stack(pdf["y"].to_numpy())
             train = (pdf["role"] == "train").to_numpy()
-            if train.any():
-                yt = y[train][:, 0].astype(int) if objective is softmax_ce else y[train]
-                loss, correct, grads = objective(net, x[train], yt)
-                tl += loss
-                tn += int(train.sum())
-                tc += correct
-                acc = grads if acc is None else [a + g for a, g in zip(acc, grads)]
             if (~train).any():
-                yv = y[~train][:, 0].astype(int) if objective is softmax_ce else y[~train]
-                loss, _, _ = objective(net, x[~train], yv)
-                vl += loss
-                vn += int((~train).sum())
-        blob = io.BytesIO()
-        np.savez(blob, *(acc or [np.zeros_like(w) for w in net.weights]))
-        yield pd.DataFrame({"tl": [tl], "tn": [tn], "tc": [tc], "vl": [vl], "vn": [vn], "g": [blob.getvalue()]})
+                vl = objective(local, x[~train], _labels(objective, y[~train]))[0]
+                vn = int((~train).sum())
+            tn = int(train.sum())
+            if tn:
+                xt, yt = x[train], _labels(objective, y[train])
+                for s in range(steps):
+                    loss, correct, grads = objective(local, xt, yt)
+                    history[s] = (loss, correct, tn)
+                    grads = [g / tn for g in grads]
+                    local.weights, m, v = _adam_step(local.weights, m, v, grads, first_step + s, lr, weight_decay)
+        yield pd.DataFrame({"vl": [float(vl)], "vn": [vn], "tn": [tn], "h": [_pack([history])],
+                            "state": [_pack(local.weights + list(m) + list(v))]})
     return run
 
 
-STEP_SCHEMA = "tl double, tn long, tc long, vl double, vn long, g binary"
+ROUND_SCHEMA = "vl double, vn long, tn long, h binary, state binary"
 
 
 def train(net: Network, rows: DataFrame, objective, epochs: int, lr: float = 0.01, patience: int | None = None,
-          weight_decay: float = 0.0):
-    """Full-batch Adam over ``rows`` (columns x: array<double>, y: array<double>, role).
-
-    Returns the per-epoch history (loss, accuracy, validation loss). With
-    ``patience``, training stops after that many epochs without a lower
-    validation loss and the best weights are restored.
+          weight_decay: float = 0.0, local_steps: int = 10):
+    """Adam over ``rows`` (columns x: array<double>, y: array<double>, role), in rounds of one Spark job.
+
+    In a round every partition takes ``local_steps`` full-batch Adam steps on
+    its own training rows, and the driver averages the weights and Adam
+    moments by row count. With one partition this is plain full-batch Adam;
+    with many it is local steps with weight averaging, which keeps the number
+    of jobs at epochs / local_steps. Returns the per-epoch history (loss,
+    accuracy, validation loss at the start of the epoch's round). With
+    ``patience``, training stops once that many epochs pass without a lower
+    validation loss, and the best weights are restored.
     """
     m = [np.zeros_like(w) for w in net.weights]
     v = [np.zeros_like(w) for w in net.weights]
-    b1, b2, eps = 0.9, 0.999, 1e-8
     history = []
     best, best_w, since = float("inf"), [w.copy() for w in net.weights], 0
-    for epoch in range(1, epochs + 1):
-        parts = rows.mapInPandas(_partition_step(net, objective), STEP_SCHEMA).collect()
+    epoch = 0
+    k = len(net.weights)
+    while epoch < epochs:
+        steps = min(local_steps, epochs - epoch)
+        state = _pack(net.weights + m + v)
+        parts = rows.mapInPandas(_partition_round(net, objective, state, epoch + 1, steps, lr, weight_decay),
+                                 ROUND_SCHEMA).collect()
         tn = sum(p["tn"] for p in parts)
         vn = sum(p["vn"] for p in parts)
-        grads = None
-        for p in parts:
-            data = np.load(io.BytesIO(p["g"]))
-            g = [data[f"arr_{i}"] for i in range(len(data.files))]
-            grads = g if grads is None else [a + b for a, b in zip(grads, g)]
-        loss = sum(p["tl"] for p in parts) / max(tn, 1)
-        acc = sum(p["tc"] for p in parts) / max(tn, 1)
         vloss = sum(p["vl"] for p in parts) / vn if vn else None
-        history.append((epoch, float(loss), float(acc), None if vloss is None else float(vloss)))
         if patience is not None and vloss is not None:
             if vloss < best - 1e-12:
                 best, best_w, since = vloss, [w.copy() for w in net.weights], 0
             else:
-                since += 1
+                since += steps
                 if since >= patience:
                     break
-        for i, g in enumerate(grads):
-            g = g / max(tn, 1) + weight_decay * net.weights[i]
-            m[i] = b1 * m[i] + (1 - b1) * g
-            v[i] = b2 * v[i] + (1 - b2) * g * g
-            mh = m[i] / (1 - b1 ** epoch)
-            vh = v[i] / (1 - b2 ** epoch)
-            net.weights[i] = net.weights[i] - lr * mh / (np.sqrt(vh) + eps)
+        hist = sum(_unpack(p["h"])[0] for p in parts)
+        merged = None
+        for p in parts:
+            if not p["tn"]:
+                continue
+            arrays = [a * (p["tn"] / tn) for a in _unpack(p["state"])]
+            merged = arrays if merged is None else [a + b for a, b in zip(merged, arrays)]
+        if merged is None:
+            break
+        net.weights, m, v = merged[:k], merged[k:2 * k], merged[2 * k:]
+        for s in range(steps):
+            loss = hist[s, 0] / max(hist[s, 2], 1)
+            acc = hist[s, 1] / max(hist[s, 2], 1)
+            history.append((epoch + s + 1, float(loss), float(acc), None if vloss is None else float(vloss)))
+        epoch += steps
     if patience is not None and best < float("inf"):
         net.weights = best_w
     return history
