@@ -8,12 +8,7 @@ keep their model save it under a fresh folder in the shared checkpoint folder.
 from __future__ import annotations
 
 import json
-import math
 import os
-from concurrent.futures import ThreadPoolExecutor
-
-import numpy as np
-import pandas as pd
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
@@ -25,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchspark.functions.expressions import count_if
-from pitchspark.models.trees import assemble, predict_tree, tree_arrays, tree_structure
+from pitchspark.models.forest import fit_forest, oob_votes
+from pitchspark.models.trees import assemble, tree_structure
 from pitchspark.operators import evaluation as ev
 from pitchspark.operators import features as ft
 from pitchspark.operators.betting import implied_probabilities
@@ -275,58 +271,17 @@ def one_vs_rest_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("match_id", "p_h", "p_d", "p_a", _pick(F.col("p_h"), F.col("p_d"), F.col("p_a")).alias("pick"))
 
 
-def _poisson_weight(key, seed: int):
-    """Poisson(1) draw from a hash of (key, seed): how often a bootstrap sample takes the row."""
-    u = hash_fraction(F.concat_ws("#", key.cast("string"), F.lit(str(seed))), 17)
-    cdf, term, expr = 0.0, 1.0, None
-    for k in range(0, 12):
-        term = math.exp(-1.0) / math.factorial(k)
-        cdf += term
-        cond = u < F.lit(cdf)
-        expr = F.when(cond, F.lit(float(k))) if expr is None else expr.when(cond, F.lit(float(k)))
-    return expr.otherwise(F.lit(12.0))
-
-
-def forest_oob_score(spark: SparkSession, data_dir: str, trees_n: int = 100) -> DataFrame:
-    """Out-of-bag accuracy of a 100-tree forest on match outcome.
+def forest_oob_score(spark: SparkSession, data_dir: str, trees: int = 100) -> DataFrame:
+    """Out-of-bag accuracy of a 100-tree forest (depth 5, sqrt features per split) on match outcome.
 
-    Each tree trains on hash-derived Poisson(1) bootstrap weights, so the rows
-    a tree did not draw (weight 0) are known; each row is scored only by those
-    trees and takes their majority vote.
+    Bootstrap weights are Poisson(1) draws hashed from (match_id, tree), so
+    each row is scored only by the trees that did not draw it, by majority
+    vote.
     """
     rows = _match_rows(spark, data_dir)
-    idx = StringIndexer(inputCol="outcome", outputCol="label", stringOrderType="alphabetAsc").fit(rows)
-    data = assemble(idx.transform(rows), OUTCOME_COUNTS)
-    data = data.select("match_id", "features", "label",
-                       *[_poisson_weight(F.col("match_id"), t).alias(f"w{t}") for t in range(trees_n)]).cache()
-
-    def fit(t: int):
-        rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=1, bootstrap=False,
-                                    featureSubsetStrategy="sqrt", weightCol=f"w{t}", seed=SEED + t)
-        return rf.fit(data.filter(F.col(f"w{t}") > 0))
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        models = list(pool.map(fit, range(trees_n)))
-    trees = [tree_arrays(m.trees[0]._java_obj) for m in models]
-    feats = data.select("match_id", "label", vector_to_array("features").alias("x"),
-                        F.array(*[F.col(f"w{t}") for t in range(trees_n)]).alias("w"))
-    out = feats.mapInPandas(_oob_votes(trees), "match_id long, label double, p double")
-    return out.agg(F.count(F.lit(1)).alias("rows"),
-                   F.avg((F.col("p") == F.col("label")).cast("double")).alias("oob_accuracy"))
-
-
-def _oob_votes(trees):
-    """Per row, the majority class of the trees whose bootstrap weight for the row is 0."""
-    def run(batches):
-        for pdf in batches:
-            x = np.stack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, 1))
-            w = np.stack(pdf["w"].to_numpy()) if len(pdf) else np.zeros((0, len(trees)))
-            votes = np.zeros((len(pdf), 8))
-            for t, tree in enumerate(trees):
-                pred = predict_tree(tree, x).astype(int)
-                out = w[:, t] == 0
-                votes[np.arange(len(pdf))[out], pred[out]] += 1
-            scored = votes.sum(axis=1) > 0
-            yield pd.DataFrame({"match_id": pdf["match_id"][scored], "label": pdf["label"][scored],
-                                "p": votes.argmax(axis=1)[scored].astype(float)})
-    return run
+    label = F.when(F.col("outcome") == "A", 0).when(F.col("outcome") == "D", 1).otherwise(2)
+    rows = rows.withColumn("label", label).cache()
+    forest, weights = fit_forest(rows, "match_id", OUTCOME_COUNTS, "label", classes=3, trees=trees, seed=SEED)
+    votes = oob_votes(forest, rows, "match_id", OUTCOME_COUNTS, "label", weights)
+    return votes.agg(F.count(F.lit(1)).alias("rows"),
+                     F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("oob_accuracy"))

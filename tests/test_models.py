@@ -105,3 +105,30 @@ def test_tree_summary_and_style_predictions(spark, data_dir):
     assert ts.leaves.iloc[0] == ts.nodes.iloc[0] - ts.splits.sum()
     styles = mj.style_classifier(spark, data_dir).toPandas()
     assert set(styles.predicted) <= {"possession", "counter", "direct", "pressing"}
+
+
+def test_forest_learns_a_separable_rule_and_oob_tracks_cross_validation(spark):
+    from pitchspark.models.forest import fit_forest, oob_votes
+    from pitchspark.models.trees import predict_tree
+
+    rng = np.random.default_rng(5)
+    # Made-up rows for the test: the class is decided by a threshold on the first feature.
+    x = rng.uniform(0, 10, (400, 3))
+    y = (x[:, 0] > 4.0).astype(int) + (x[:, 0] > 7.0).astype(int)
+    rows = spark.createDataFrame([(i, float(a), float(b), float(c), int(t)) for i, ((a, b, c), t) in
+                                  enumerate(zip(x, y))], "id long, a double, b double, c double, label int")
+    forest, weights = fit_forest(rows, "id", ["a", "b", "c"], "label", classes=3, trees=30, depth=4, seed=1)
+    votes = np.zeros((len(x), 3))
+    for t in forest.trees:
+        votes[np.arange(len(x)), predict_tree(t, x).astype(int)] += 1
+    assert (votes.argmax(axis=1) == y).mean() > 0.97
+    oob = oob_votes(forest, rows, "id", ["a", "b", "c"], "label", weights).toPandas()
+    assert len(oob) > 0.9 * len(x)
+    assert (oob.prediction == oob.label).mean() > 0.9
+    w = weights.toPandas()
+    assert w.groupby("tree").weight.sum().between(300, 500).all()
+
+
+def test_oob_score_runs_on_match_outcomes(spark, data_dir):
+    r = mj.forest_oob_score(spark, data_dir).first()
+    assert r["rows"] > 0 and 0.0 <= r["oob_accuracy"] <= 1.0
