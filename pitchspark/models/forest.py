@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pitchspark.models.trees import TreeArrays, predict_tree
 from pitchspark.operators.ordering import hash_fraction
+from pitchspark.session import cut_lineage
 
 
 def poisson_weight(key, tree: F.Column, seed: int, cap: int = 12) -> F.Column:
@@ -120,8 +121,8 @@ def fit_forest(rows: DataFrame, key: str, features: list[str], label: str, class
         split_df = rows.sparkSession.createDataFrame(table)
         moved = work.join(F.broadcast(split_df), ["_tree", "_node"], "inner")
         chosen = F.element_at(F.array(*[F.col(f"_b_{f}") for f in features]), F.col("_sf").cast("int") + 1)
-        work = moved.withColumn("_node", F.col("_node") * 2 + (chosen > F.col("_sb")).cast("int")).drop(
-            "_sf", "_sb").cache()
+        work = cut_lineage(moved.withColumn("_node", F.col("_node") * 2 + (chosen > F.col("_sb")).cast("int"))
+                           .drop("_sf", "_sb"))
     forest = Forest(_to_arrays(splits, leaves, thresholds, trees, classes), thresholds, classes)
     weights = exploded.select(F.col("_key").alias(key), F.col("_tree").alias("tree"), F.col("_w").alias("weight"))
     return forest, weights

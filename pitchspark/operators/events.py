@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchspark.functions.expressions import count_if, goal_distance, ratio, sum_or_zero
+from pitchspark.operators.ordering import global_rank
 from pitchspark.sources.events import dedup_events
 
 SHOT = "Shot"
@@ -60,13 +61,15 @@ def xg_performance(events: DataFrame) -> DataFrame:
 def team_xg_ranking(events: DataFrame) -> DataFrame:
     """Teams ranked by how far their goals exceed their chances (goals - xG)."""
     per_match = xg_performance(events)
-    return per_match.groupBy("team_id").agg(
+    teams = per_match.groupBy("team_id").agg(
         F.count(F.lit(1)).alias("matches"),
         F.sum("shots").alias("shots"),
         F.sum("goals").alias("goals"),
         F.sum("xg_sum").alias("xg"),
         F.sum("goals_minus_xg").alias("goals_minus_xg"),
     )
+    ranked = global_rank(teams.withColumn("_order", -F.col("goals_minus_xg")), ["_order", "team_id"], name="rank")
+    return ranked.select("team_id", "matches", "shots", "goals", "xg", "goals_minus_xg", "rank")
 
 
 def passing_profile(events: DataFrame) -> DataFrame:

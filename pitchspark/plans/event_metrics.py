@@ -260,3 +260,15 @@ SELECT bins.variable, bins.bin::INTEGER AS bin, bins.lower::DOUBLE AS lower, bin
        coalesce(c.n, 0)::BIGINT AS count
 FROM bins LEFT JOIN c ON c.variable = bins.variable AND c.bin = bins.bin
 """
+
+TEAM_XG_RANKING_SQL = _with(DEDUPLICATED_EVENTS_SQL) + """
+, pm AS (
+  SELECT match_id, team_id, count(*) AS shots, count(*) FILTER (WHERE shot_outcome = 'Goal') AS goals,
+         coalesce(sum(xg), 0)::DOUBLE AS xg
+  FROM ev WHERE event_type = 'Shot' GROUP BY match_id, team_id),
+t AS (
+  SELECT team_id, count(*)::BIGINT AS matches, sum(shots)::BIGINT AS shots, sum(goals)::BIGINT AS goals,
+         sum(xg) AS xg, sum(goals - xg) AS goals_minus_xg
+  FROM pm GROUP BY team_id)
+SELECT *, row_number() OVER (ORDER BY goals_minus_xg DESC, team_id)::BIGINT AS rank FROM t
+"""

@@ -21,6 +21,7 @@ CASES = [
     (em.shot_goal_trend, em.SHOT_GOAL_TREND_SQL),
     (em.shot_time_buckets, em.SHOT_TIME_BUCKETS_SQL),
     (em.xg_histogram, em.XG_HISTOGRAM_SQL),
+    (em.team_xg_ranking, em.TEAM_XG_RANKING_SQL),
 ]
 
 
@@ -29,6 +30,9 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, job, sql):
     assert_frames_match(job(spark, odd_dir), duck_odd, sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:4], ids=[c[0].__name__ for c in CASES[:4]])
+SCALE = CASES[:4] + CASES[-1:]
+
+
+@pytest.mark.parametrize("job,sql", SCALE, ids=[c[0].__name__ for c in SCALE])
 def test_matches_sql_at_scale(spark, data_dir, duck_sf, job, sql):
     assert_frames_match(job(spark, data_dir), duck_sf, sql)
