@@ -99,18 +99,23 @@ def pitch_density(events: DataFrame, step: float = 5.0, min_points: int = 3) ->
         (h * F.col("sxx")).alias("hxx"), (h * F.col("syy")).alias("hyy"), (h * F.col("sxy")).alias("hxy"))
     det_h = F.col("hxx") * F.col("hyy") - F.col("hxy") * F.col("hxy")
     stats = stats.withColumn("det", det_h)
-    # One row per team; Spark broadcasts it when its measured size is under the
-    # broadcast threshold and falls back to a shuffle join otherwise.
-    joined = p.join(stats, "team_id")
+    # Identical locations collapse to one weighted point first: locations come
+    # on a 0.1 grid, so the kernel work per team is bounded by the distinct
+    # locations on the pitch, not by the number of passes. One stats row per
+    # team; Spark broadcasts it when its measured size is under the broadcast
+    # threshold and falls back to a shuffle join otherwise.
+    points = p.groupBy("team_id", "x", "y").agg(F.count(F.lit(1)).alias("w"))
+    joined = points.join(stats, "team_id")
     gx = [float(k * step) for k in range(int(PITCH_LENGTH / step) + 1)]
     gy = [float(k * step) for k in range(int(PITCH_WIDTH / step) + 1)]
     grid = F.array(*[F.struct(F.lit(a).alias("grid_x"), F.lit(b).alias("grid_y")) for a in gx for b in gy])
-    g = joined.select("team_id", "n", "hxx", "hyy", "hxy", "det", "x", "y", F.inline(grid))
+    g = joined.select("team_id", "n", "hxx", "hyy", "hxy", "det", "x", "y", "w", F.inline(grid))
     dx = F.col("grid_x") - F.col("x")
     dy = F.col("grid_y") - F.col("y")
     q = (F.col("hyy") * dx * dx - 2 * F.col("hxy") * dx * dy + F.col("hxx") * dy * dy) / F.col("det")
     kern = F.exp(-0.5 * q) / (2 * math.pi * F.sqrt(F.col("det")))
-    agg = g.groupBy("team_id", "grid_x", "grid_y").agg(F.sum(kern).alias("_s"), F.first("n").alias("_n"))
+    agg = g.groupBy("team_id", "grid_x", "grid_y").agg(F.sum(kern * F.col("w")).alias("_s"),
+                                                       F.first("n").alias("_n"))
     return agg.select("team_id", "grid_x", "grid_y", (F.col("_s") / F.col("_n")).alias("density"))
 
 
