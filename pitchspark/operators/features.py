@@ -27,8 +27,12 @@ def flag(cond: Column) -> Column:
 
 
 def located_shots(events: DataFrame) -> DataFrame:
-    """Deduplicated Shot events whose location has two elements."""
-    return dedup_events(events, ["Shot"], SHOT_COLUMNS).filter(has_location())
+    """Deduplicated Shot events whose location has two elements.
+
+    Repeated deliveries of an event are identical, so the location filter runs
+    before the deduplication shuffle and unlocated rows never cross it.
+    """
+    return dedup_events(events.filter(has_location()), ["Shot"], SHOT_COLUMNS)
 
 
 def shot_features(events: DataFrame) -> DataFrame:
@@ -70,7 +74,7 @@ ACTION_TYPES = ["Pass", "Dribble", "Shot"]
 
 def action_features(events: DataFrame) -> DataFrame:
     """Pass, dribble and shot rows with position, goal distance, pressure and minute."""
-    a = dedup_events(events, ACTION_TYPES, ["x", "y", "under_pressure", "minute", "event_type"]).filter(has_location())
+    a = dedup_events(events.filter(has_location()), ACTION_TYPES, ["x", "y", "under_pressure", "minute", "event_type"])
     return a.select(
         "event_id", "x", "y",
         goal_distance().alias("goal_distance"),
