@@ -23,7 +23,7 @@ from pitchspark.llm.batches import MULTIPLIER, likely_matches, utf8, window_hash
 from pitchspark.llm.components import connected_components
 from pitchspark.session import cut_lineage
 
-SKETCH_BITS = 1024
+LEAST_SKETCH_BITS = 1024
 BAND = 1.5
 #: Members of a group that are compared with each other in one piece.
 CELL = 4096
@@ -72,8 +72,19 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """A bit per hash value: whether an odd number of shingles have it."""
-    return np.packbits(np.bincount((shingles & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+    """A bit per hash value: whether an odd number of shingles have it. There are at least two bits for each shingle."""
+    bits = max(LEAST_SKETCH_BITS, 1 << (2 * len(shingles) - 1).bit_length())
+    return np.packbits(np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def same_width(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of 64-bit words; wider ones are folded to the width of the narrowest."""
+    width = min(map(len, sketches))
+    folded = [
+        sketch if len(sketch) == width else np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, width)).tobytes()
+        for sketch in sketches
+    ]
+    return np.frombuffer(b"".join(folded), "<u8").reshape(len(sketches), -1)
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -99,7 +110,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int, percent: int) -> DataF
 
 
 def shared_keys(sketched: DataFrame) -> DataFrame:
-    """``key`` and ``node`` for the keys that two nodes or more have."""
+    """``key``, ``node`` and ``members`` (their number) for the keys that two nodes or more have, one key for each group of nodes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.empty((2, 0), np.int64)
@@ -121,27 +132,30 @@ def shared_keys(sketched: DataFrame) -> DataFrame:
             last = rows[:, -1:]
 
     exploded = sketched.where("keys is not null").select(F.explode("keys").alias("key"), "node")
-    return exploded.repartition("key").sortWithinPartitions("key", "node").mapInArrow(run, "key long, node long")
+    shared = cut_lineage(exploded.repartition("key").sortWithinPartitions("key", "node").mapInArrow(run, "key long, node long"))
+    groups = shared.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.bit_xor(F.xxhash64("node")).alias("group"))
+    return shared.join(groups.groupBy("members", "group").agg(F.min("key").alias("key")).drop("group"), "key")
 
 
 def compare_groups(groups: DataFrame, percent: int, nearest: bool) -> DataFrame:
-    """Pairs ``a``, ``b`` of nodes that share a key, are in different components, and whose sketches allow a link.
+    """Pairs of nodes that share a key, are in different components, and whose sketches allow a link.
 
-    ``groups`` has ``key``, ``node``, ``size``, ``sketch`` and ``component``. With
-    ``nearest``, a node is paired with its nearest predecessor alone. Large
-    groups are cut into cells that hold every pair of members once.
+    ``groups`` has ``key``, ``members``, ``node``, ``doc``, ``size``, ``sketch``
+    and ``component``. A pair is told by its components ``a`` and ``b`` and its
+    documents ``doc_a`` and ``doc_b``. With ``nearest``, a node is paired with
+    its nearest predecessor alone. Large groups are cut into cells that hold
+    every pair of members once.
     """
-    counts = groups.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / CELL).cast("int").alias("slices"))
-    own = F.pmod(F.col("node"), F.col("slices")).cast("int")
-    cells = groups.join(counts, "key").withColumn("slice", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    slices = F.ceil(F.col("members") / CELL).cast("int")
+    cells = groups.withColumn("slice", F.pmod(F.col("node"), slices).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
     cells = cells.select(
-        "key", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "slice", "node", "size", "component", "sketch"
+        "key", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "slice", "doc", "size", "component", "sketch"
     )
 
     def pairs(low: int, high: int, members: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
         members.sort(key=lambda member: member[:2])
-        part, node, size, component = (np.array(column) for column in list(zip(*members))[:4])
-        sketches = np.frombuffer(b"".join(member[4] for member in members), "<u8").reshape(len(members), -1)
+        part, _, size, component = (np.array(column) for column in list(zip(*members))[:4])
+        sketches = same_width([member[4] for member in members])
         first, second = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for at in range(1, len(members)):
             allowed = component[:at] != component[at]
@@ -154,19 +168,18 @@ def compare_groups(groups: DataFrame, percent: int, nearest: bool) -> DataFrame:
             found = before[close]
             if nearest and len(found):
                 found = found[[apart[close].argmin()]]
-            first.append(node[found])
-            second.append(np.full(len(found), node[at]))
+            first.append(found)
+            second.append(np.full(len(found), at))
         return np.concatenate(first), np.concatenate(second)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, members, seen = None, [], set()
+        cell, members = None, []
 
         def result() -> pa.RecordBatch:
-            found = [pair for pair in zip(*(side.tolist() for side in pairs(*cell[1:], members))) if pair not in seen]
-            if len(seen) < 1_000_000:
-                seen.update(found)
-            a, b = zip(*found) if found else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            first, second = pairs(*cell[1:], members)
+            sides = [(members[i], members[j]) for i, j in zip(first.tolist(), second.tolist())]
+            columns = list(zip(*[(one[3], other[3], one[1], other[1]) for one, other in sides])) or [()] * 4
+            return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], names=["a", "b", "doc_a", "doc_b"])
 
         for batch in batches:
             for key, low, high, *member in zip(*(column.to_pylist() for column in batch.columns)):
@@ -179,14 +192,13 @@ def compare_groups(groups: DataFrame, percent: int, nearest: bool) -> DataFrame:
             yield result()
 
     sorted_cells = cells.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-    return sorted_cells.mapInArrow(run, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return sorted_cells.mapInArrow(run, "a long, b long, doc_a long, doc_b long").distinct()
 
 
-def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose texts have the similarity; ``nodes`` names a document for each node."""
+def verified(pairs: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``a`` and ``b`` of those pairs whose documents have the similarity."""
     pairs = cut_lineage(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc"), "node")
-    texts = likely_matches(docs, "doc", wanted, "doc").join(wanted, "doc").dropDuplicates(["node"])
+    texts = likely_matches(docs, "doc", pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")), "doc")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,8 +209,9 @@ def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, shingle_words:
                 linked.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.filter(pa.array(linked, pa.bool_())).select([0, 1])
 
-    side = lambda name: texts.select(F.col("node").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    first = pairs.join(texts, F.col("doc_a") == F.col("doc")).select("a", "b", "doc_b", F.col("text").alias("text_a"))
+    both = first.join(texts, F.col("doc_b") == F.col("doc")).select("a", "b", "text_a", "text")
+    return both.mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -210,9 +223,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     ``percent`` hundredths of their union in common.
 
     A null text or one without words has an empty set and is linked with
-    nothing. Equal sets are one node, known by a 64-bit hash. Rows that share an
-    id are linked as their texts are; a row without an id is linked with nothing
-    and has no component. Other columns are not read.
+    nothing. Equal sets are one node, known by a 64-bit hash. Ids should be
+    unique: where rows with different texts share one, a link of one of them
+    counts for the others too. A row without an id is linked with nothing and
+    has no component. Other columns are not read.
     """
     read = docs.select(F.col(doc_id).cast("long").alias("doc"), utf8(text).alias("text"))
     named = read.where("doc is not null")
@@ -222,21 +236,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     )
     shared = cut_lineage(shared_keys(sketched.where("doc is not null")))
 
-    # A few keys of each node are enough to join most of what belongs together.
-    some = shared.where(F.pmod("key", F.lit(8)) == 0).join(nodes, "node").withColumn("component", F.col("node"))
-    links = verified(compare_groups(some, percent, nearest=True), named, nodes, shingle_words, percent)
-    joined = cut_lineage(connected_components(links))
+    # One link for each document joins most of what belongs together.
+    first = shared.join(nodes, "node").withColumn("component", F.col("node"))
+    joined = cut_lineage(connected_components(verified(compare_groups(first, percent, nearest=True), named, shingle_words, percent)))
 
-    # Every key then shows which documents are still apart, and all pairs among those are settled.
+    # The groups then show which documents are still apart, and all pairs among those are settled.
     placed = shared.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most").select("key")
     rest = placed.join(mixed, "key").join(nodes, "node")
-    more = verified(compare_groups(rest, percent, nearest=False), named, nodes, shingle_words, percent)
-    known = joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    components = connected_components(known.union(more))
+    more = connected_components(verified(compare_groups(rest, percent, nearest=False), named, shingle_words, percent))
 
-    members = sketched.select("doc", "size", "node").join(components, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
+    members = sketched.select("doc", "size", "node").join(joined, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+    members = members.join(more.withColumnRenamed("node", "part"), "part", "left").withColumn("component", F.coalesce("component", "part"))
     smallest = members.where("component is not null").groupBy("component").agg(F.min("doc").alias("smallest"))
     return members.join(smallest, "component", "left").select(
         F.col("doc").alias("doc_id"),
