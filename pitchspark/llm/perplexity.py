@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -177,27 +178,49 @@ def fit_spelling(docs: DataFrame, text: str = "text", language: str = "lang") ->
     """One model per language from the words of all documents; a null language is the language "".
 
     A model has an entry for each distinct sequence of up to ORDER characters
-    inside words. Their number follows the alphabet, not the documents.
+    inside words. Their number follows the alphabet, not the documents, and only
+    their keys and numbers reach the driver.
     """
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = batch.column(1).to_pylist()
+            inner = np.array([len(gram) > 1 for gram in grams], bool)
+            contexts = np.zeros(len(grams), np.uint64)
+            contexts[inner] = gram_keys([gram[:-1] for gram in grams if len(gram) > 1])
+            keys = [pa.array(column.view(np.int64)) for column in (gram_keys(grams), contexts)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *keys, *batch.columns[2:]], names=names)
+
     counted = cut_lineage(count_grams(docs, text, language))
-    priced = kneser_ney(counted).toPandas()
-    counts = dict(list(counted.toPandas().groupby("language")))
+    names = ["language", "gram", "context", "share", "backoff"]
+    table = kneser_ney(counted).mapInArrow(keyed, "language string, gram long, context long, share double, backoff double").toArrow()
     models = {}
-    for name, rows in priced.groupby("language"):
-        grams = gram_keys(rows["gram"].tolist())
+    for name in pc.unique(table["language"]).to_pylist():
+        rows = table.filter(pc.equal(table["language"], name))
+        grams, contexts = (rows[column].to_numpy().view(np.uint64) for column in ("gram", "context"))
         order = np.argsort(grams)
-        weights = rows.assign(context=rows["gram"].str[:-1]).drop_duplicates("context")
-        top = weights["context"] == ""
-        contexts = np.concatenate([np.zeros(top.sum(), np.uint64), gram_keys(weights["context"][~top].tolist())])
-        backoffs = np.concatenate([weights["backoff"][top], weights["backoff"][~top]])
-        by_context = np.argsort(contexts)
-        model = SpellingModel(
-            grams[order], rows["share"].to_numpy()[order], contexts[by_context], backoffs[by_context], int((rows["gram"].str.len() == 1).sum())
+        distinct, first = np.unique(contexts, return_index=True)
+        models[name] = SpellingModel(
+            grams[order], rows["share"].to_numpy()[order], distinct, rows["backoff"].to_numpy()[first], int((contexts == 0).sum())
         )
-        codes, place, ends = laid_out(counts[name]["gram"].tolist())
-        times = counts[name]["count"].to_numpy()
-        model.entropy = float((model.losses(codes, place)[ends] * times).sum() / max(1, (is_letter(codes[ends]) * times).sum()))
-        models[name] = model
+
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            languages = np.array(batch.column(0).to_pylist(), object)
+            for name in set(languages):
+                own = np.flatnonzero(languages == name)
+                codes, place, ends = laid_out(batch.column(1).take(pa.array(own)).to_pylist())
+                times = batch.column(2).to_numpy()[own]
+                rows.append((name, (shared.value[name].losses(codes, place)[ends] * times).sum(), int((is_letter(codes[ends]) * times).sum())))
+            kinds = [pa.string(), pa.float64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names=["language", "loss", "letters"])
+
+    sums = counted.mapInArrow(weighed, "language string, loss double, letters long").groupBy("language").agg(F.sum("loss"), F.sum("letters"))
+    for name, loss, letters in sums.collect():
+        models[name].entropy = loss / max(1, letters)
     return models
 
 
