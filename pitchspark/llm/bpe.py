@@ -24,7 +24,7 @@ from pitchspark.llm.batches import utf8, with_computed
 from pitchspark.llm.chunks import ChunkCache, in_slices
 
 #: Distinct words that one Python worker remembers at most.
-MAX_WORDS = 400_000
+MAX_WORDS = 900_000
 
 
 def byte_symbols() -> list[str]:
@@ -71,7 +71,7 @@ class BytePairEncoder:
         self.inner = [vocabulary[symbol] for symbol in symbols]
         self.final = [vocabulary[symbol + model["end_of_word_suffix"]] for symbol in symbols]
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in model["merges"]]
-        self.ranks = {left << 32 | right: rank for rank, (left, right, _) in enumerate(merges)}
+        self.ranks = {left << 20 | right: rank for rank, (left, right, _) in enumerate(merges)}
         self.merged = [merged for _, _, merged in merges]
         strings = {i: string for string, i in [*vocabulary.items(), *self.special.items()]}
         self.words = RememberedWords(self.encode_word)
@@ -79,29 +79,33 @@ class BytePairEncoder:
 
     def encode_word(self, word: bytes) -> list[int]:
         """Merge the bytes of one word, lowest rank first and leftmost among equals."""
-        rank_of, merged = self.ranks.get, self.merged
-        ids = [self.inner[byte] for byte in word[:-1]] + [self.final[word[-1]]]
+        rank_of, merged, push, pop = self.ranks.get, self.merged, heapq.heappush, heapq.heappop
+        ids = [self.inner[byte] for byte in word]
+        ids[-1] = self.final[word[-1]]
         count = len(ids)
-        after = list(range(1, count + 1))
-        before = list(range(-1, count - 1))
-        queue = [rank << 32 | at for at in range(count - 1) if (rank := rank_of(ids[at] << 32 | ids[at + 1])) is not None]
+        queue = []
+        for at in range(count - 1):
+            if (rank := rank_of(ids[at] << 20 | ids[at + 1])) is not None:
+                queue.append(rank * count + at)
         heapq.heapify(queue)
+        # Merged symbols, and the one that stands behind the last and before the first, are -1: no pair has it.
+        ids.append(-1)
+        after = list(range(1, count + 2))
+        before = list(range(-1, count))
         while queue:
-            entry = heapq.heappop(queue)
-            rank, at = entry >> 32, entry & 0xFFFFFFFF
+            rank, at = divmod(pop(queue), count)
             right = after[at]
-            if ids[at] < 0 or right >= count or rank_of(ids[at] << 32 | ids[right]) != rank:
+            if rank_of(ids[at] << 20 | ids[right]) != rank:
                 continue
             ids[at] = joined = merged[rank]
             ids[right] = -1
             after[at] = following = after[right]
-            if following < count:
-                before[following] = at
-                if (rank := rank_of(joined << 32 | ids[following])) is not None:
-                    heapq.heappush(queue, rank << 32 | at)
+            before[following] = at
+            if (rank := rank_of(joined << 20 | ids[following])) is not None:
+                push(queue, rank * count + at)
             previous = before[at]
-            if previous >= 0 and (rank := rank_of(ids[previous] << 32 | joined)) is not None:
-                heapq.heappush(queue, rank << 32 | previous)
+            if (rank := rank_of(ids[previous] << 20 | joined)) is not None:
+                push(queue, rank * count + previous)
         return [i for i in ids if i >= 0]
 
     def encode_chunk(self, chunk: str) -> bytes:

@@ -29,7 +29,7 @@ class ChunkCache:
     younger one is full it replaces the older, so chunks in use stay known.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[bytes]], list[bytes]], max_chunks: int = 350_000):
+    def __init__(self, encode_chunks: Callable[[list[bytes]], list[bytes]], max_chunks: int = 500_000):
         self.encode_chunks = encode_chunks
         self.max_chunks = max_chunks
         self.young: dict[bytes, bytes] = {}
@@ -39,11 +39,13 @@ class ChunkCache:
         """The ids of distinct chunks."""
         if len(self.young) > self.max_chunks:
             self.old, self.young = self.young, {}
-        found = [self.young.get(chunk) or self.old.get(chunk) for chunk in chunks]
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, self.encode_chunks([chunks[at] for at in new])):
-            found[at] = ids
-        self.young.update(zip(chunks, found))
+        found = list(map(self.young.get, chunks))
+        missing = [at for at, ids in enumerate(found) if ids is None]
+        again = {at: ids for at in missing if (ids := self.old.get(chunks[at])) is not None}
+        new = [at for at in missing if at not in again]
+        again.update(zip(new, self.encode_chunks([chunks[at] for at in new])))
+        for at, ids in again.items():
+            found[at] = self.young[chunks[at]] = ids
         return found
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
