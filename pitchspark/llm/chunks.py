@@ -21,6 +21,13 @@ def in_slices(texts: pa.Array, max_bytes: int = 16 << 20) -> Iterator[pa.Array]:
         yield texts.slice(start, end - start)
 
 
+def distinct_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The distinct chunks of UTF-8 texts, the number of each chunk in order, and where each text begins and ends among them."""
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.cast(pa.binary()).view(pa.string())))
+    chunks = split.flatten().dictionary_encode()
+    return split.offsets.to_numpy() - split.offsets[0].as_py(), chunks.indices.to_numpy(), chunks.dictionary.view(pa.binary()).to_pylist()
+
+
 class ChunkCache:
     """Ids of texts, as 32-bit integers.
 
@@ -50,12 +57,10 @@ class ChunkCache:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of an array of UTF-8 texts."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        chunks = split.flatten().dictionary_encode()
-        encoded = self.ids_of(chunks.dictionary.view(pa.binary()).to_pylist())
+        borders, numbers, chunks = distinct_chunks(texts)
+        encoded = self.ids_of(chunks)
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         starts = np.concatenate([[0], np.cumsum(sizes)])
         known = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
-        ends = np.concatenate([[0], np.cumsum(sizes[chunks.indices.to_numpy()])])
-        borders = split.offsets.to_numpy() - split.offsets[0].as_py()
-        return pa.ListArray.from_arrays(pa.array(ends[borders].astype(np.int32)), known.take(chunks.indices).flatten())
+        ends = np.concatenate([[0], np.cumsum(sizes[numbers])])
+        return pa.ListArray.from_arrays(pa.array(ends[borders].astype(np.int32)), known.take(pa.array(numbers)).flatten())

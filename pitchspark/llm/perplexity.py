@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchspark.llm.batches import MULTIPLIER, utf8, window_hashes, with_computed, word_hashes
+from pitchspark.llm.chunks import distinct_chunks, in_slices
 from pitchspark.session import cut_lineage
 
 SPACE = b" \t\n\v\f\r"
@@ -224,22 +225,28 @@ def fit_spelling(docs: DataFrame, text: str = "text", language: str = "lang") ->
     return models
 
 
-def repeated_words(words: list[bytes]) -> int:
-    """The words that stand in a three-word window which the text has more than once."""
-    windows = window_hashes(word_hashes(words), (0, 1, 2))
-    _, group, counts = np.unique(windows, return_inverse=True, return_counts=True)
-    repeated = np.append(counts[group] > 1, [False, False]) if len(windows) else np.zeros(len(words), bool)
-    return int((repeated | np.roll(repeated, 1) | np.roll(repeated, 2)).sum())
+def repeated_words(hashes: np.ndarray) -> int:
+    """The words that stand in a three-word window which the text has more than once; ``hashes`` are its words'."""
+    windows = window_hashes(hashes, (0, 1, 2))
+    if not len(windows):
+        return 0
+    order = np.argsort(windows)
+    same = windows[order[1:]] == windows[order[:-1]]
+    covered = np.zeros(len(hashes), bool)
+    again = order[np.append(same, False) | np.append(False, same)]
+    for offset in range(3):
+        covered[again + offset] = True
+    return int(covered.sum())
 
 
-def count_text(text: bytes, words: list[bytes]) -> tuple[int, int, int, int, int]:
+def count_text(text: bytes, hashes: np.ndarray) -> tuple[int, int, int, int, int]:
     lines = [line for line in text.split(b"\n") if line.strip(SPACE)]
     return (
-        len(words),
+        len(hashes),
         len(text.translate(None, SPACE).decode("utf-8", "replace")),
         len(text) - len(text.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)),
-        repeated_words(words),
+        repeated_words(hashes),
     )
 
 
@@ -269,23 +276,34 @@ def judge_quality(
     models = docs.sparkSession.sparkContext.broadcast(fit_spelling(docs, text, language))
     known: dict[str, dict[bytes, tuple[float, int]]] = {}
 
+    def losses_of(name: str, words: list[bytes]) -> np.ndarray:
+        """The loss and the letters of distinct words, remembered between batches."""
+        losses = known.setdefault(name, {})
+        if len(losses) > MAX_WORDS:
+            losses.clear()
+        if new := [word for word in words if word not in losses]:
+            losses.update(zip(new, zip(*(column.tolist() for column in models.value[name].word_losses(new)))))
+        return np.array([losses[word] for word in words]).reshape(-1, 2)
+
     def judge(languages: pa.Array, texts: pa.Array) -> list[pa.Array]:
-        rows, excess = [], []
-        for names, values in in_runs(languages.to_pylist(), texts.to_pylist()):
-            split = [value.split() for value in values]
-            for name in set(names):
-                losses = known.setdefault(name, {})
-                if len(losses) > MAX_WORDS:
-                    losses.clear()
-                new = list(set().union(*(words for words, other in zip(split, names) if other == name)).difference(losses))
-                if new:
-                    losses.update(zip(new, zip(*(column.tolist() for column in models.value[name].word_losses(new)))))
-            for name, value, words in zip(names, values, split):
-                rows.append(count_text(value, words))
-                total = np.array(list(map(known[name].__getitem__, words))).sum(axis=0) if words else None
-                excess.append(float(total[0] / max(1, total[1])) - models.value[name].entropy if words else None)
-        counts = [pa.array(column, pa.int64()) for column in zip(*rows)] if rows else [pa.array([], pa.int64())] * 5
-        return [*counts, pa.array(excess, pa.float64())]
+        rows: list[tuple] = [()] * len(texts)
+        names, first = np.array(languages.to_pylist(), object), 0
+        for part in in_slices(texts):
+            for name in set(names[first : first + len(part)]):
+                own = np.flatnonzero(names[first : first + len(part)] == name)
+                values = part.take(pa.array(own))
+                borders, numbers, words = distinct_chunks(values)
+                if b"" in words:  # what an empty text is split into
+                    numbers_of_words = np.flatnonzero(numbers != words.index(b""))
+                    borders, numbers = np.searchsorted(numbers_of_words, borders), numbers[numbers_of_words]
+                totals = np.concatenate([np.zeros((1, 2)), np.cumsum(losses_of(name, words)[numbers], axis=0)])[borders]
+                hashes = word_hashes(words)[numbers]
+                for at, value, start, end, (loss, letters) in zip(own, values.to_pylist(), borders, borders[1:], np.diff(totals, axis=0)):
+                    excess = loss / max(1, letters) - models.value[name].entropy if end > start else None
+                    rows[first + at] = (*count_text(value, hashes[start:end]), excess)
+            first += len(part)
+        kinds = [pa.int64()] * 5 + [pa.float64()]
+        return [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 6, kinds)]
 
     outputs = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, excess_loss double"
     inputs = [F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("")), utf8(text)]
@@ -296,8 +314,3 @@ def judge_quality(
         .withColumn("kept", ~F.col("base_failed") & F.col("excess_loss").between(lower, upper))
     )
 
-
-def in_runs(names: list[str], values: list[bytes], size: int = 1000) -> Iterator[tuple[list[str], list[bytes]]]:
-    """Both lists in runs of ``size``, so that few texts are split into words at a time."""
-    for start in range(0, len(names), size):
-        yield names[start : start + size], values[start : start + size]
