@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchspark.llm.batches import free_name
 from pitchspark.llm.bpe import encode_and_decode
 from pitchspark.llm.decontamination import drop_leaks
 from pitchspark.llm.jobs import tokenizer_file
@@ -32,8 +33,9 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("__copy"))
-    return docs.join(groups, F.col("doc_id") == F.col("__copy"), "left_anti")
+    copy = free_name(docs, "copy")
+    copies = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias(copy))
+    return docs.join(copies, F.col("doc_id") == F.col(copy), "left_anti")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

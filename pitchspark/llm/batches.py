@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-INPUT = "__input_"
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as make it no column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def utf8(column: str) -> Column:
@@ -41,9 +48,10 @@ def with_computed(
     gone = {name.lower() for name in [*added.names, *drop]}
     kept = [field for field in df.schema.fields if field.name.lower() not in gone]
     names = [field.name for field in kept]
+    # Read by position: the inputs follow the kept columns, whose names they may share.
     source = df.select(
         *[F.col(f"`{name}`") for name in names],
-        *[column.alias(f"{INPUT}{i}") for i, column in enumerate(inputs)],
+        *[column.alias(f"input_{i}") for i, column in enumerate(inputs)],
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,4 +98,4 @@ def likely_matches(df: DataFrame, key: str, other: DataFrame, other_key: str, si
             hit = known.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
             yield batch.filter(pa.array(hit)).select(range(batch.num_columns - 1))
 
-    return df.withColumn(f"{INPUT}bit", bit(key)).mapInArrow(run, df.schema)
+    return df.select("*", bit(key).alias("bit")).mapInArrow(run, df.schema)

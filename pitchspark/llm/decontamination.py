@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchspark.llm.batches import utf8, window_hashes, word_hashes
+from pitchspark.llm.batches import free_name, utf8, window_hashes, word_hashes
 from pitchspark.llm.license_templates import WORD_BYTES
 from pitchspark.session import cut_lineage
 
@@ -162,5 +162,6 @@ def find_leaks(
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the documents that hold a benchmark text; those without an id stay."""
-    leaks = find_leaks(docs, benchmark, text=text, doc_id=doc_id, **options).select(F.col("doc_id").alias("__leak")).distinct()
-    return docs.join(leaks, F.col(doc_id).cast("long") == F.col("__leak"), "left_anti")
+    leak = free_name(docs, "leak")
+    leaks = find_leaks(docs, benchmark, text=text, doc_id=doc_id, **options).select(F.col("doc_id").alias(leak)).distinct()
+    return docs.join(leaks, F.col(doc_id).cast("long") == F.col(leak), "left_anti")

@@ -129,8 +129,8 @@ def label_blocks(blocks: list[Block], max_link_density: float, min_stop_density:
         for block, *sides in zip(members, before, after):
             if block.main is None:
                 around = [side for side in sides if side is not None]
-                # An article is main text unless its blocks say otherwise; the rest of a page is not.
-                block.main = (any(around) or not around) if block.is_article else bool(around) and all(around)
+                # An article is main text unless its blocks say otherwise. Elsewhere both sides must be, and a page's ends are not.
+                block.main = (any(around) or not around) if block.is_article else all(sides)
 
 
 def nearest(labels: list[bool | None]) -> list[bool | None]:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchspark.llm.batches import utf8, with_computed
+from pitchspark.llm.batches import free_name, utf8, with_computed
 from pitchspark.session import cut_lineage
 
 SPACE = b" \t\n\v\f\r"
@@ -150,11 +150,12 @@ def drop_repeated_lines(
         .where(F.col("documents") >= min_documents)
         .select("line", "keeper")
     )
+    loser, lines = free_name(docs, "loser"), free_name(docs, "lines")
     losses = (
         suspects.join(repeated, "line")
         .where(F.col("owner") < F.col("keeper"))
-        .groupBy(F.col("owner").alias("__owner"))
-        .agg(F.collect_set("line").alias("__lines"))
+        .groupBy(F.col("owner").alias(loser))
+        .agg(F.collect_set("line").alias(lines))
     )
 
     def without_lines(texts: pa.Array, lost: pa.Array) -> list[pa.Array]:
@@ -171,8 +172,8 @@ def drop_repeated_lines(
             dropped.append(gone)
         return [pa.array(kept, pa.binary()).view(pa.string()), pa.array(counts, pa.int64()), pa.array(dropped, pa.int64())]
 
-    joined = docs.join(losses, F.col(doc_id).cast("long") == F.col("__owner"), "left")
+    joined = docs.join(losses, F.col(doc_id).cast("long") == F.col(loser), "left")
     cleaned = with_computed(
-        joined, [utf8(text), F.col("__lines")], without_lines, f"`{text}` string, n_lines long, n_dropped long", drop=["__owner", "__lines"]
+        joined, [utf8(text), F.col(lines)], without_lines, f"`{text}` string, n_lines long, n_dropped long", drop=[loser, lines]
     )
     return cleaned.select(*docs.columns, *[name for name in ("n_lines", "n_dropped") if name not in docs.columns])
