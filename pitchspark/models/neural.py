@@ -166,126 +166,98 @@ def poisson_heads(net: Network, x: np.ndarray, y: np.ndarray):
     return loss, 0, grads
 
 
-def _pack(arrays: list[np.ndarray]) -> bytes:
-    buf = io.BytesIO()
-    np.savez(buf, *arrays)
-    return buf.getvalue()
-
-
-def _unpack(blob: bytes) -> list[np.ndarray]:
-    data = np.load(io.BytesIO(blob))
-    return [data[f"arr_{i}"] for i in range(len(data.files))]
-
-
-ADAM = (0.9, 0.999, 1e-8)
+def _labels(objective, y):
+    return y[:, 0].astype(int) if objective is softmax_ce else y
 
 
-def _adam_step(weights, m, v, grads, step, lr, weight_decay):
-    b1, b2, eps = ADAM
-    out_w, out_m, out_v = [], [], []
-    for w, mi, vi, g in zip(weights, m, v, grads):
-        g = g + weight_decay * w
-        mi = b1 * mi + (1 - b1) * g
-        vi = b2 * vi + (1 - b2) * g * g
-        mh = mi / (1 - b1 ** step)
-        vh = vi / (1 - b2 ** step)
-        out_w.append(w - lr * mh / (np.sqrt(vh) + eps))
-        out_m.append(mi)
-        out_v.append(vi)
-    return out_w, out_m, out_v
+def _flat(arrays: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate([a.ravel() for a in arrays])
 
 
-def _labels(objective, y):
-    return y[:, 0].astype(int) if objective is softmax_ce else y
+def _shaped(flat: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
+    parts = np.split(flat, np.cumsum([a.size for a in like])[:-1])
+    return [part.reshape(a.shape) for part, a in zip(parts, like)]
 
 
-def _partition_round(net: Network, objective, state: bytes, first_step: int, steps: int, lr: float,
-                     weight_decay: float):
-    """One round on a partition: validation loss at the incoming weights, then ``steps`` Adam
-    steps on the partition's training rows; returns the new weights and moments with the row counts."""
+def _sums(net: Network, rows: DataFrame, objective, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Totals over all rows at ``weights``: loss, hits and number of training rows, loss and number of validation rows; the gradient."""
     def run(batches):
-        frames = [pdf for pdf in batches if len(pdf)]
-        arrays = _unpack(state)
-        k = len(arrays) // 3
-        w, m, v = arrays[:k], arrays[k:2 * k], arrays[2 * k:]
-        local = Network(net.body, net.heads, [a.copy() for a in w])
-        history = np.zeros((steps, 3))
-        vl, vn, tn = 0.0, 0, 0
-        if frames:
-            pdf = pd.concat(frames, ignore_index=True)
-            x = np.stack(pdf["x"].to_numpy())
-            y = np.stack(pdf["y"].to_numpy())
+        local = Network(net.body, net.heads, _shaped(weights, net.weights))
+        totals, gradient = np.zeros(5), np.zeros(len(weights))
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x, y = np.stack(pdf["x"].to_numpy()), np.stack(pdf["y"].to_numpy())
             train = (pdf["role"] == "train").to_numpy()
-            if (~train).any():
-                vl = objective(local, x[~train], _labels(objective, y[~train]))[0]
-                vn = int((~train).sum())
-            tn = int(train.sum())
-            if tn:
-                xt, yt = x[train], _labels(objective, y[train])
-                for s in range(steps):
-                    loss, correct, grads = objective(local, xt, yt)
-                    history[s] = (loss, correct, tn)
-                    grads = [g / tn for g in grads]
-                    local.weights, m, v = _adam_step(local.weights, m, v, grads, first_step + s, lr, weight_decay)
-        yield pd.DataFrame({"vl": [float(vl)], "vn": [vn], "tn": [tn], "h": [_pack([history])],
-                            "state": [_pack(local.weights + list(m) + list(v))]})
-    return run
-
-
-ROUND_SCHEMA = "vl double, vn long, tn long, h binary, state binary"
-
-
-def train(net: Network, rows: DataFrame, objective, epochs: int, lr: float = 0.01, patience: int | None = None,
-          weight_decay: float = 0.0, local_steps: int = 10):
-    """Adam over ``rows`` (columns x: array<double>, y: array<double>, role), in rounds of one Spark job.
-
-    In a round every partition takes ``local_steps`` full-batch Adam steps on
-    its own training rows, and the driver averages the weights and Adam
-    moments by row count. With one partition this is plain full-batch Adam;
-    with many it is local steps with weight averaging, which keeps the number
-    of jobs at epochs / local_steps. Returns the per-epoch history (loss,
-    accuracy, validation loss at the start of the epoch's round). With
-    ``patience``, training stops once that many epochs pass without a lower
-    validation loss, and the best weights are restored.
+            if train.any():
+                loss, hits, grads = objective(local, x[train], _labels(objective, y[train]))
+                totals[:3] += loss, hits, train.sum()
+                gradient += _flat(grads)
+            if not train.all():
+                totals[3:] += objective(local, x[~train], _labels(objective, y[~train]))[0], (~train).sum()
+        yield pd.DataFrame({"totals": [totals.tolist()], "gradient": [gradient.tolist()]})
+
+    parts = rows.mapInPandas(run, "totals array<double>, gradient array<double>").collect()
+    return np.sum([p["totals"] for p in parts], axis=0), np.sum([p["gradient"] for p in parts], axis=0)
+
+
+def _direction(gradient: np.ndarray, steps: list[np.ndarray], changes: list[np.ndarray]) -> np.ndarray:
+    """The L-BFGS search direction from the last steps and the changes of the gradient over them."""
+    q, shares = gradient.copy(), []
+    for s, y in zip(reversed(steps), reversed(changes)):
+        shares.append(s @ q / (s @ y))
+        q -= shares[-1] * y
+    if steps:
+        q *= steps[-1] @ changes[-1] / (changes[-1] @ changes[-1])
+    for s, y, share in zip(steps, changes, reversed(shares)):
+        q += (share - y @ q / (s @ y)) * s
+    return -q
+
+
+def train(net: Network, rows: DataFrame, objective, epochs: int, patience: int | None = None, weight_decay: float = 1e-3, memory: int = 10):
+    """L-BFGS over ``rows`` (columns x: array<double>, y: array<double>, role), one Spark job per epoch.
+
+    Every partition sums the loss and gradient of its own rows, and the driver
+    adds them up, so the way rows are partitioned changes nothing but rounding.
+    A step that raises the loss is halved, which takes another epoch. Returns
+    the history (epoch, loss, accuracy, validation loss). With ``patience``,
+    training stops after that many epochs without a lower validation loss, and
+    the best weights are restored.
     """
-    m = [np.zeros_like(w) for w in net.weights]
-    v = [np.zeros_like(w) for w in net.weights]
-    history = []
-    best, best_w, since = float("inf"), [w.copy() for w in net.weights], 0
-    epoch = 0
-    k = len(net.weights)
-    while epoch < epochs:
-        steps = min(local_steps, epochs - epoch)
-        state = _pack(net.weights + m + v)
-        parts = rows.mapInPandas(_partition_round(net, objective, state, epoch + 1, steps, lr, weight_decay),
-                                 ROUND_SCHEMA).collect()
-        tn = sum(p["tn"] for p in parts)
-        vn = sum(p["vn"] for p in parts)
-        vloss = sum(p["vl"] for p in parts) / vn if vn else None
-        if patience is not None and vloss is not None:
-            if vloss < best - 1e-12:
-                best, best_w, since = vloss, [w.copy() for w in net.weights], 0
-            else:
-                since += steps
-                if since >= patience:
-                    break
-        hist = sum(_unpack(p["h"])[0] for p in parts)
-        merged = None
-        for p in parts:
-            if not p["tn"]:
-                continue
-            arrays = [a * (p["tn"] / tn) for a in _unpack(p["state"])]
-            merged = arrays if merged is None else [a + b for a, b in zip(merged, arrays)]
-        if merged is None:
+    weights, history = _flat(net.weights), []
+    steps: list[np.ndarray] = []
+    changes: list[np.ndarray] = []
+    at, at_loss, at_gradient, move = weights, None, None, None
+    best, best_weights, since = float("inf"), weights, 0
+    for epoch in range(1, epochs + 1):
+        totals, gradient = _sums(net, rows, objective, weights)
+        n = max(totals[2], 1)
+        loss = totals[0] / n + weight_decay / 2 * weights @ weights
+        gradient = gradient / n + weight_decay * weights
+        valid = totals[3] / totals[4] if totals[4] else None
+        history.append((epoch, float(totals[0] / n), float(totals[1] / n), None if valid is None else float(valid)))
+        if at_loss is not None and not loss <= at_loss + 1e-4 * (at_gradient @ move):
+            move = move / 2
+            if np.abs(move).max() < 1e-9:
+                break
+            weights = at + move
+            continue
+        if patience is not None and valid is not None:
+            since = 0 if valid < best - 1e-12 else since + 1
+            if not since:
+                best, best_weights = valid, weights
+            elif since >= patience:
+                break
+        if at_loss is not None and move @ (gradient - at_gradient) > 1e-12:
+            steps, changes = [*steps, move][-memory:], [*changes, gradient - at_gradient][-memory:]
+        at, at_loss, at_gradient = weights, loss, gradient
+        if np.abs(gradient).max() < 1e-6:
             break
-        net.weights, m, v = merged[:k], merged[k:2 * k], merged[2 * k:]
-        for s in range(steps):
-            loss = hist[s, 0] / max(hist[s, 2], 1)
-            acc = hist[s, 1] / max(hist[s, 2], 1)
-            history.append((epoch + s + 1, float(loss), float(acc), None if vloss is None else float(vloss)))
-        epoch += steps
-    if patience is not None and best < float("inf"):
-        net.weights = best_w
+        move = _direction(gradient, steps, changes)
+        if not steps:
+            move = move / max(1.0, np.linalg.norm(move))
+        weights = at + move
+    net.weights = _shaped(best_weights if best < float("inf") else at, net.weights)
     return history
 
 

@@ -7,7 +7,6 @@ thousand nodes at most) and is what explanation jobs broadcast.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,68 +93,3 @@ def predict_tree(tree: TreeArrays, x: np.ndarray) -> np.ndarray:
         f = tree.feature[node[idx]]
         go_left = x[idx, f] <= tree.threshold[node[idx]]
         node[idx] = np.where(go_left, tree.left[node[idx]], tree.right[node[idx]])
-
-
-ROWS_PER_PARTITION = 200_000
-
-
-def sized_for_training(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cache the training rows in as many partitions as their size needs.
-
-    Iterative MLlib fits run several small jobs per iteration; a few thousand
-    rows spread over many partitions pay task overhead for nothing, while a
-    large table keeps one partition per ``rows_per_partition`` rows.
-    """
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    out = df.coalesce(parts) if parts < current else df.repartition(parts)
-    return out.cache()
-
-
-_TREE_HEAD = re.compile(r"Tree (\d+) \(weight ([-0-9.eE]+)\):")
-_IF = re.compile(r"If \(feature (\d+) <= ([-0-9.eE]+|-?Infinity|NaN)\)")
-_PREDICT = re.compile(r"Predict: ([-0-9.eE]+|-?Infinity|NaN)")
-
-
-def ensemble_from_text(model) -> tuple[list[TreeArrays], list[float]]:
-    """Trees and weights of a fitted MLlib ensemble read from its debug text in one call.
-
-    Prediction only: node covers are not in the text and are set to 0. Reading
-    the text costs one call per model instead of several calls per node.
-    """
-    trees, weights = [], []
-    lines = [ln.strip() for ln in model.toDebugString.splitlines()]
-    i = 0
-
-    def parse(arrays):
-        nonlocal i
-        line = lines[i]
-        node = len(arrays[0])
-        for a, v in zip(arrays, (-1, 0.0, -1, -1, 0.0, 0.0)):
-            a.append(v)
-        m = _PREDICT.match(line)
-        if m:
-            arrays[4][node] = float(m.group(1))
-            i += 1
-            return node
-        m = _IF.match(line)
-        arrays[0][node] = int(m.group(1))
-        arrays[1][node] = float(m.group(2))
-        i += 1
-        arrays[2][node] = parse(arrays)
-        i += 1  # the matching "Else" line
-        arrays[3][node] = parse(arrays)
-        return node
-
-    while i < len(lines):
-        m = _TREE_HEAD.match(lines[i])
-        if not m:
-            i += 1
-            continue
-        weights.append(float(m.group(2)))
-        i += 1
-        arrays = ([], [], [], [], [], [])
-        parse(arrays)
-        trees.append(TreeArrays(*[np.array(a) for a in arrays]))
-    return trees, weights

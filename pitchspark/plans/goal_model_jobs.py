@@ -14,7 +14,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchspark.models.trees import assemble, sized_for_training
+from pitchspark.models.trees import assemble
 from pitchspark.operators import evaluation as ev
 from pitchspark.operators import linear as ln
 from pitchspark.operators.ordering import hash_fraction
@@ -31,17 +31,18 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_estimator(kind: str):
-    common = {"featuresCol": "features", "labelCol": TARGET, "seed": SEED}
+    # Goals are mostly chance: small leaves learn the noise and lose to the plain mean.
+    common = {"featuresCol": "features", "labelCol": TARGET, "seed": SEED, "minInstancesPerNode": 20}
     if kind == "tree":
         return DecisionTreeRegressor(maxDepth=5, **common)
     if kind == "forest":
         return RandomForestRegressor(numTrees=100, maxDepth=5, **common)
-    return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, **common)
+    return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.02, subsamplingRate=0.5, **common)
 
 
 def fit_trees(train: DataFrame, kinds=TREE_MODELS) -> dict:
     """Fit the tree models concurrently (each fit is its own set of Spark jobs)."""
-    rows = sized_for_training(assemble(train, FEATURES).withColumn(TARGET, F.col(TARGET).cast("double")))
+    rows = assemble(train, FEATURES).withColumn(TARGET, F.col(TARGET).cast("double")).cache()
     with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
         fitted = list(pool.map(lambda k: tree_estimator(k).fit(rows), kinds))
     return dict(zip(kinds, fitted))

@@ -175,7 +175,7 @@ def action_choice_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest (100 trees) of pass, dribble or shot from position, pressure and minute."""
     a = hash_partition(action_features(spark, data_dir), "event_id", 0.8, SEED).cache()
     idx = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc")
-    rf = RandomForestClassifier(featuresCol="features", labelCol="label_index", numTrees=100, seed=SEED)
+    rf = RandomForestClassifier(featuresCol="features", labelCol="label_index", numTrees=100, maxDepth=12, seed=SEED)
     train = assemble(a.filter(F.col("split") == "train"), ACTION_FEATURES)
     indexer = idx.fit(train)
     model = rf.fit(indexer.transform(train))
@@ -196,9 +196,10 @@ def style_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.col("completed").cast("double")).alias("pass_completion"),
         F.avg(F.coalesce((F.col("end_x") > F.col("x")), F.lit(False)).cast("double")).alias("forward_share"),
         (F.count(F.lit(1)) / F.countDistinct("match_id")).alias("passes_per_match"))
-    tags = read_table(spark, data_dir, "style_tags").groupBy("competition_id", "season_id", "team_id").agg(
+    known = read_table(spark, data_dir, "style_tags").where("style is not null")
+    tags = known.groupBy("competition_id", "season_id", "team_id").agg(
         F.max_by("style", "tagged_at").alias("style"))
-    return prof.join(tags.filter(F.col("style").isNotNull()), ["competition_id", "season_id", "team_id"], "left")
+    return prof.join(tags, ["competition_id", "season_id", "team_id"], "left")
 
 
 def style_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +222,10 @@ def _pick(p_h, p_d, p_a):
     return F.when((p_h >= p_d) & (p_h >= p_a), F.lit("H")).when(p_d >= p_a, F.lit("D")).otherwise(F.lit("A"))
 
 
+#: Weight of the squared coefficients; every team has two of its own and few matches.
+OUTCOME_PENALTY = 0.1
+
+
 def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial H/D/A model on one-hot teams and standardised implied probabilities and overround."""
     rows = _replay_rows(spark, data_dir)
@@ -238,8 +243,8 @@ def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
                       handleInvalid="keep"),
         StringIndexer(inputCol="ft_result", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
         VectorAssembler(inputCols=["home_v", "away_v"] + z, outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=1.0 / max(train.count(), 1), elasticNetParam=0.0,
-                           standardization=False, maxIter=300, tol=1e-10),
+        LogisticRegression(family="multinomial", regParam=OUTCOME_PENALTY, elasticNetParam=0.0,
+                           standardization=False, maxIter=100, tol=1e-6),
     ]
     model = Pipeline(stages=stages).fit(train.select("*", *ft.apply_standardizer(train, params)))
     labels = model.stages[2].labels

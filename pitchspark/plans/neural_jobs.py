@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchspark.models import neural as nn
-from pitchspark.models.trees import sized_for_training
 from pitchspark.operators import features as ft
 from pitchspark.operators.ordering import hash_fraction
 from pitchspark.operators.splits import hash_partition
@@ -26,8 +25,10 @@ SEED = 42
 STATS = ["shots", "shots_on_target", "xg", "possession", "passes"]
 INPUTS = [f"{side}_{s}" for side in ("home", "away") for s in STATS]
 LABELS = ["H", "D", "A"]
-OUTCOME_EPOCHS = 300
-GOAL_EPOCHS = 1000
+OUTCOME_EPOCHS = 60
+GOAL_EPOCHS = 100
+#: Ten inputs explain little of a result: a strong penalty keeps the network near the shares of the outcomes.
+OUTCOME_DECAY = 0.1
 
 
 def match_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def _prepared(spark: SparkSession, data_dir: str, valid_share: float = 0.0) -> t
     rows = m.select("match_id", "home_score", "away_score", "result", role.alias("role"),
                     F.array(*[F.coalesce(c, F.lit(0.0)) for c in z]).alias("x"),
                     label.alias("_label"))
-    return sized_for_training(rows), params
+    return rows.cache(), params
 
 
 def outcome_network() -> nn.Network:
@@ -64,12 +65,11 @@ def outcome_network() -> nn.Network:
 
 
 def train_outcome_network(spark: SparkSession, data_dir: str):
-    """Adam on the training rows; a fifth of them validate, and training stops after 20 epochs
-    without a lower validation loss, keeping the best weights."""
-    rows, params = _prepared(spark, data_dir, valid_share=0.2)
+    """L-BFGS on four fifths of the matches, with a penalty on large weights."""
+    rows, params = _prepared(spark, data_dir)
     net = outcome_network()
     fit_rows = rows.filter(F.col("role") != "test").withColumn("y", F.array("_label"))
-    history = nn.train(net, fit_rows, nn.softmax_ce, OUTCOME_EPOCHS, lr=0.005, patience=20, weight_decay=1e-3)
+    history = nn.train(net, fit_rows, nn.softmax_ce, OUTCOME_EPOCHS, weight_decay=OUTCOME_DECAY)
     return net, rows, history, params
 
 
@@ -103,7 +103,7 @@ def mlp_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:
     net = goal_network()
     fit_rows = rows.filter(F.col("role") != "test").withColumn(
         "y", F.array(F.col("home_score").cast("double"), F.col("away_score").cast("double")))
-    nn.train(net, fit_rows, nn.poisson_heads, GOAL_EPOCHS, lr=0.005, patience=20)
+    nn.train(net, fit_rows, nn.poisson_heads, GOAL_EPOCHS, patience=20)
     return nn.score(net, rows.filter(F.col("role") == "test"), ["match_id"], [["home_rate"], ["away_rate"]])
 
 

@@ -69,16 +69,16 @@ def dedup_events(events: DataFrame, types: list[str] | None = None,
                  columns: list[str] | None = None) -> DataFrame:
     """One row per event id, optionally only the given types and columns.
 
-    Filter and projection come first so the shuffle keyed on the event id moves
-    only what the job needs.
+    Filter and projection come first so the shuffle moves only what the job
+    needs. Copies of an event share its match, so rows are dealt out by match,
+    and sums per match need no second shuffle.
     """
     df = events
     if types is not None:
         df = df.filter(F.col("event_type").isin(list(types)))
     if columns is not None:
-        keep = ["event_id"] + [c for c in columns if c != "event_id"]
-        df = df.select(*keep)
-    return df.dropDuplicates(["event_id"])
+        df = df.select(*dict.fromkeys(["event_id", "match_id", *columns]))
+    return df.repartition("match_id").dropDuplicates(["match_id", "event_id"])
 
 
 def has_location() -> Column:

@@ -96,7 +96,8 @@ def test_expected_goals_totals_cover_every_located_shot(spark, data_dir):
     shots = mj._shots(spark, data_dir).toPandas()
     assert eg.shots.sum() == len(shots) and eg.goals.sum() == shots.goal.sum()
     assert eg.provider_xg.sum() == pytest.approx(shots.xg.fillna(0).sum())
-    assert math.isclose(eg.model_xg.sum(), eg.model_xg.sum())
+    # A logistic model with an intercept reproduces the goals of its training shots.
+    assert eg.model_xg.sum() == pytest.approx(eg.goals.sum(), rel=0.15)
 
 
 def test_tree_summary_and_style_predictions(spark, data_dir):
