@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchspark.llm.batches import utf8, with_computed
 from pitchspark.llm.chunks import ChunkCache, in_slices
 
-#: Distinct words that one Python worker remembers at most.
-MAX_WORDS = 900_000
+#: Distinct chunks that a Python worker remembers in each generation, and half the words; a million take about 200 MB.
+REMEMBERED = 500_000
 
 
 def byte_symbols() -> list[str]:
@@ -57,7 +57,8 @@ class BytePairEncoder:
     NFC, white space and lower case, split by a pattern, and have no decoder.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
+        self.max_words = 2 * remembered
         spec = json.loads(definition)
         model = spec["model"]
         steps = [step["type"] for step in spec["normalizer"]["normalizers"]]
@@ -122,7 +123,7 @@ class BytePairEncoder:
         return b"".join([self.words[word] for word in self.word_pattern.findall(lower)])
 
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self.words) > MAX_WORDS:
+        if len(self.words) > self.max_words:
             self.words.clear()
         return [self.encode_chunk(chunk.decode("utf-8", "replace")) for chunk in chunks]
 
@@ -132,10 +133,10 @@ class BytePairEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder_of(definition: str) -> tuple[BytePairEncoder, ChunkCache]:
+def encoder_of(definition: str, remembered: int = REMEMBERED) -> tuple[BytePairEncoder, ChunkCache]:
     """One encoder and its chunk cache for each Python worker."""
-    encoder = BytePairEncoder(definition)
-    return encoder, ChunkCache(encoder.encode_chunks)
+    encoder = BytePairEncoder(definition, remembered)
+    return encoder, ChunkCache(encoder.encode_chunks, remembered)
 
 
 def read_definition(spark: SparkSession, tokenizer: str):
@@ -144,10 +145,11 @@ def read_definition(spark: SparkSession, tokenizer: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", remembered: int = REMEMBERED) -> DataFrame:
     """``docs`` with ``ids`` (the token ids of the whole text) and ``decoded`` (the text that the ids give back).
 
-    ``tokenizer`` is the path of a vocabulary file on the driver. A null or
+    ``tokenizer`` is the path of a vocabulary file on the driver. ``remembered``
+    trades a worker's memory, which it keeps, against time. A null or
     empty text has no ids and decodes to an empty text; strings of special
     tokens inside a text become those tokens. Other columns pass through; those
     named ``ids`` or ``decoded`` are replaced.
@@ -155,7 +157,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text") -> Da
     definition = read_definition(docs.sparkSession, tokenizer)
 
     def convert(texts: pa.Array) -> list[pa.Array]:
-        encoder, cache = encoder_of(definition.value)
+        encoder, cache = encoder_of(definition.value, remembered)
         ids = [cache.encode(part) for part in in_slices(texts)]
         return [pa.concat_arrays(ids), pa.concat_arrays([encoder.decode(part) for part in ids])]
 

@@ -36,7 +36,7 @@ class ChunkCache:
     younger one is full it replaces the older, so chunks in use stay known.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[bytes]], list[bytes]], max_chunks: int = 500_000):
+    def __init__(self, encode_chunks: Callable[[list[bytes]], list[bytes]], max_chunks: int):
         self.encode_chunks = encode_chunks
         self.max_chunks = max_chunks
         self.young: dict[bytes, bytes] = {}
