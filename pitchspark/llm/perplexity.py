@@ -26,8 +26,8 @@ SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 ORDER = 4
 LETTERS = np.array([chr(code).isalnum() for code in range(128)] + [True], np.int64)
-#: Distinct words that a task gathers before it hands on their counts.
-MAX_WORDS = 500_000
+#: Distinct words of a language that a task counts before it hands on the counts, or remembers the losses of.
+MAX_WORDS = 200_000
 
 
 def characters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -288,7 +288,7 @@ def judge_quality(
     def judge(languages: pa.Array, texts: pa.Array) -> list[pa.Array]:
         rows: list[tuple] = [()] * len(texts)
         names, first = np.array(languages.to_pylist(), object), 0
-        for part in in_slices(texts):
+        for part in in_slices(texts, 8 << 20):
             for name in set(names[first : first + len(part)]):
                 own = np.flatnonzero(names[first : first + len(part)] == name)
                 values = part.take(pa.array(own))
