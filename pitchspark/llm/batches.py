@@ -11,12 +11,15 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of texts that a task works on at a time; a longer text is worked on alone.
+SLICE_BYTES = 8 << 20
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -32,6 +35,19 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(f"`{column}`").cast("string"), F.lit("")).cast("binary")
 
 
+def in_slices(texts: pa.Array, max_bytes: int = 16 << 20) -> Iterator[pa.Array]:
+    """``texts`` in runs of about ``max_bytes``, at least one (perhaps empty) run."""
+    for start, size in slice_borders(texts, max_bytes):
+        yield texts.slice(start, size)
+
+
+def slice_borders(texts: pa.Array, max_bytes: int) -> list[tuple[int, int]]:
+    """The start and the number of texts of each run."""
+    runs = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // max_bytes
+    starts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist()]
+    return [(start, end - start) for start, end in zip(starts, [*starts[1:], len(texts)])]
+
+
 def with_computed(
     df: DataFrame,
     inputs: Sequence[Column],
@@ -39,7 +55,7 @@ def with_computed(
     outputs: str,
     drop: Iterable[str] = (),
 ) -> DataFrame:
-    """``df`` with the columns ``outputs`` (DDL) that ``function`` computes from Arrow arrays of ``inputs``.
+    """``df`` with the columns ``outputs`` (DDL) that ``function`` computes from Arrow arrays of ``inputs``, the first one texts.
 
     Every other column passes through, except those in ``drop``. A column of
     ``df`` that has the name of an output is replaced by it.
@@ -56,9 +72,14 @@ def with_computed(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arrays = batch.columns
-            computed = function(*arrays[len(names):])
-            yield pa.RecordBatch.from_arrays([*arrays[: len(names)], *computed], names=[*names, *added.names])
+            for start, size in slice_borders(batch.column(len(names)), SLICE_BYTES):
+                arrays = batch.slice(start, size).columns
+                computed = function(*arrays[len(names):])
+                yield pa.RecordBatch.from_arrays([*arrays[: len(names)], *computed], names=[*names, *added.names])
+                del arrays, computed
+            # Arrow keeps freed memory, and a Python worker outlives its tasks.
+            del batch
+            pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, StructType([*kept, *added.fields]))
 

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchspark.llm.batches import utf8, with_computed
-from pitchspark.llm.chunks import ChunkCache, in_slices
+from pitchspark.llm.chunks import ChunkCache
 
 #: Distinct chunks that a Python worker remembers in each generation, and half the words; a million take about 200 MB.
 REMEMBERED = 500_000
@@ -158,7 +158,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", remem
 
     def convert(texts: pa.Array) -> list[pa.Array]:
         encoder, cache = encoder_of(definition.value, remembered)
-        ids = [cache.encode(part) for part in in_slices(texts)]
-        return [pa.concat_arrays(ids), pa.concat_arrays([encoder.decode(part) for part in ids])]
+        ids = cache.encode(texts)
+        return [ids, encoder.decode(ids)]
 
     return with_computed(docs, [utf8(text)], convert, "ids array<int>, decoded string")

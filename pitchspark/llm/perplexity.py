@@ -19,15 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchspark.llm.batches import MULTIPLIER, utf8, window_hashes, with_computed, word_hashes
-from pitchspark.llm.chunks import distinct_chunks, in_slices
+from pitchspark.llm.chunks import distinct_chunks
 from pitchspark.session import cut_lineage
 
 SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 ORDER = 4
 LETTERS = np.array([chr(code).isalnum() for code in range(128)] + [True], np.int64)
-#: Distinct words of a language that a task counts before it hands on the counts, or remembers the losses of.
-MAX_WORDS = 200_000
+#: Distinct words of a language that a task counts before it hands on the counts.
+COUNTED_WORDS = 50_000
+#: Distinct words of a language whose losses a task remembers.
+REMEMBERED_WORDS = 100_000
 
 
 def characters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +87,12 @@ def count_grams(docs: DataFrame, text: str, language: str) -> DataFrame:
             for lang, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = waiting.setdefault(lang, Counter())
                 words.update(value.split())
-                if len(words) > MAX_WORDS:
+                if len(words) > COUNTED_WORDS:
                     yield grams_of(lang, waiting.pop(lang))
         for lang, words in waiting.items():
             if words:
                 yield grams_of(lang, words)
+        pa.default_memory_pool().release_unused()
 
     partial = docs.select(F.coalesce(F.col(language), F.lit("")), utf8(text)).mapInArrow(count, "language string, gram string, count long")
     return partial.groupBy("language", "gram").agg(F.sum("count").alias("count"))
@@ -279,34 +282,32 @@ def judge_quality(
     def losses_of(name: str, words: list[bytes]) -> np.ndarray:
         """The loss and the letters of distinct words, remembered between batches."""
         losses = known.setdefault(name, {})
-        if len(losses) > MAX_WORDS:
+        if len(losses) > REMEMBERED_WORDS:
             losses.clear()
         if new := [word for word in words if word not in losses]:
             losses.update(zip(new, zip(*(column.tolist() for column in models.value[name].word_losses(new)))))
         return np.array([losses[word] for word in words]).reshape(-1, 2)
 
-    def judge(languages: pa.Array, texts: pa.Array) -> list[pa.Array]:
+    def judge(texts: pa.Array, languages: pa.Array) -> list[pa.Array]:
         rows: list[tuple] = [()] * len(texts)
-        names, first = np.array(languages.to_pylist(), object), 0
-        for part in in_slices(texts, 8 << 20):
-            for name in set(names[first : first + len(part)]):
-                own = np.flatnonzero(names[first : first + len(part)] == name)
-                values = part.take(pa.array(own))
-                borders, numbers, words = distinct_chunks(values)
-                if b"" in words:  # what an empty text is split into
-                    numbers_of_words = np.flatnonzero(numbers != words.index(b""))
-                    borders, numbers = np.searchsorted(numbers_of_words, borders), numbers[numbers_of_words]
-                totals = np.concatenate([np.zeros((1, 2)), np.cumsum(losses_of(name, words)[numbers], axis=0)])[borders]
-                hashes = word_hashes(words)[numbers]
-                for at, value, start, end, (loss, letters) in zip(own, values.to_pylist(), borders, borders[1:], np.diff(totals, axis=0)):
-                    excess = loss / max(1, letters) - models.value[name].entropy if end > start else None
-                    rows[first + at] = (*count_text(value, hashes[start:end]), excess)
-            first += len(part)
+        names = np.array(languages.to_pylist(), object)
+        for name in set(names):
+            own = np.flatnonzero(names == name)
+            values = texts.take(pa.array(own))
+            borders, numbers, words = distinct_chunks(values)
+            if b"" in words:  # what an empty text is split into
+                numbers_of_words = np.flatnonzero(numbers != words.index(b""))
+                borders, numbers = np.searchsorted(numbers_of_words, borders), numbers[numbers_of_words]
+            totals = np.concatenate([np.zeros((1, 2)), np.cumsum(losses_of(name, words)[numbers], axis=0)])[borders]
+            hashes = word_hashes(words)[numbers]
+            for at, value, start, end, (loss, letters) in zip(own, values.to_pylist(), borders, borders[1:], np.diff(totals, axis=0)):
+                excess = loss / max(1, letters) - models.value[name].entropy if end > start else None
+                rows[at] = (*count_text(value, hashes[start:end]), excess)
         kinds = [pa.int64()] * 5 + [pa.float64()]
         return [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 6, kinds)]
 
     outputs = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, excess_loss double"
-    inputs = [F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("")), utf8(text)]
+    inputs = [utf8(text), F.coalesce(F.col(f"`{language}`").cast("string"), F.lit(""))]
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return (
         with_computed(docs, inputs, judge, outputs, drop=drop)

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchspark.llm.batches import utf8
-from pitchspark.llm.chunks import in_slices
+from pitchspark.llm.batches import in_slices, utf8
 from pitchspark.llm.storage import new_file, resolve
 
 
