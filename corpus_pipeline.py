@@ -45,8 +45,8 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
-    # Python workers outlive a stage, so what they remember must leave room for the next run's stages.
-    return encode_and_decode(docs, tokenizer_file(), remembered=60_000).select("doc_id", "ids", "decoded")
+    # Python workers outlive a stage, and other stages need their memory.
+    return encode_and_decode(docs, tokenizer_file(), keep_words=False).select("doc_id", "ids", "decoded")
 
 
 STAGES = [

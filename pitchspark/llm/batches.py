@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of texts that a task works on at a time; a longer text is worked on alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -54,11 +54,13 @@ def with_computed(
     function: Callable[..., Sequence[pa.Array]],
     outputs: str,
     drop: Iterable[str] = (),
+    finish: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """``df`` with the columns ``outputs`` (DDL) that ``function`` computes from Arrow arrays of ``inputs``, the first one texts.
 
     Every other column passes through, except those in ``drop``. A column of
-    ``df`` that has the name of an output is replaced by it.
+    ``df`` that has the name of an output is replaced by it. ``finish`` is called
+    at the end of each task.
     """
     added = StructType.fromDDL(outputs)
     gone = {name.lower() for name in [*added.names, *drop]}
@@ -80,6 +82,7 @@ def with_computed(
             # Arrow keeps freed memory, and a Python worker outlives its tasks.
             del batch
             pa.default_memory_pool().release_unused()
+        finish()
 
     return source.mapInArrow(run, StructType([*kept, *added.fields]))
 

@@ -145,20 +145,29 @@ def read_definition(spark: SparkSession, tokenizer: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", remembered: int = REMEMBERED) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", keep_words: bool = True) -> DataFrame:
     """``docs`` with ``ids`` (the token ids of the whole text) and ``decoded`` (the text that the ids give back).
 
-    ``tokenizer`` is the path of a vocabulary file on the driver. ``remembered``
-    trades a worker's memory, which it keeps, against time. A null or
-    empty text has no ids and decodes to an empty text; strings of special
-    tokens inside a text become those tokens. Other columns pass through; those
-    named ``ids`` or ``decoded`` are replaced.
+    ``tokenizer`` is the path of a vocabulary file on the driver. A Python
+    worker remembers words for its next tasks, unless ``keep_words`` is false,
+    which leaves more memory to other work.
+
+    A null or empty text has no ids and decodes to an empty text; strings of
+    special tokens inside a text become those tokens. Other columns pass
+    through; those named ``ids`` or ``decoded`` are replaced.
     """
     definition = read_definition(docs.sparkSession, tokenizer)
+    remembered = REMEMBERED if keep_words else REMEMBERED // 8
+
+    def forget() -> None:
+        if not keep_words:
+            encoder, cache = encoder_of(definition.value, remembered)
+            encoder.words.clear()
+            cache.forget()
 
     def convert(texts: pa.Array) -> list[pa.Array]:
         encoder, cache = encoder_of(definition.value, remembered)
         ids = cache.encode(texts)
         return [ids, encoder.decode(ids)]
 
-    return with_computed(docs, [utf8(text)], convert, "ids array<int>, decoded string")
+    return with_computed(docs, [utf8(text)], convert, "ids array<int>, decoded string", finish=forget)

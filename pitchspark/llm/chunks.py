@@ -47,6 +47,9 @@ class ChunkCache:
             found[at] = self.young[chunks[at]] = ids
         return found
 
+    def forget(self) -> None:
+        self.young, self.old = {}, {}
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of an array of UTF-8 texts."""
         borders, numbers, chunks = distinct_chunks(texts)
