@@ -46,7 +46,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
     # Python workers outlive a stage, and other stages need their memory.
-    return encode_and_decode(docs, tokenizer_file(), keep_words=False).select("doc_id", "ids", "decoded")
+    return encode_and_decode(docs.select("doc_id", "text"), tokenizer_file(), keep_words=False, drop=("text",))
 
 
 STAGES = [

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of texts that a task works on at a time; a longer text is worked on alone.
@@ -43,20 +43,31 @@ def in_slices(texts: pa.Array, max_bytes: int = 16 << 20) -> Iterator[pa.Array]:
 
 def slice_borders(texts: pa.Array, max_bytes: int) -> list[tuple[int, int]]:
     """The start and the number of texts of each run."""
-    runs = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // max_bytes
+    runs = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // max_bytes
     starts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist()]
     return [(start, end - start) for start, end in zip(starts, [*starts[1:], len(texts)])]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], texts: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in order, with about SLICE_BYTES of texts (the column of that number) in each batch."""
+    for batch in batches:
+        for start, size in slice_borders(batch.column(texts), SLICE_BYTES):
+            yield batch.slice(start, size)
+        # Arrow keeps freed memory, and a Python worker outlives its tasks.
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def with_computed(
     df: DataFrame,
-    inputs: Sequence[Column],
+    text: str,
     function: Callable[..., Sequence[pa.Array]],
     outputs: str,
+    inputs: Sequence[Column] = (),
     drop: Iterable[str] = (),
     finish: Callable[[], None] = lambda: None,
 ) -> DataFrame:
-    """``df`` with the columns ``outputs`` (DDL) that ``function`` computes from Arrow arrays of ``inputs``, the first one texts.
+    """``df`` with the columns ``outputs`` (DDL) that ``function`` computes from Arrow arrays: the column ``text`` as UTF-8 bytes, and ``inputs``.
 
     Every other column passes through, except those in ``drop``. A column of
     ``df`` that has the name of an output is replaced by it. ``finish`` is called
@@ -66,6 +77,11 @@ def with_computed(
     gone = {name.lower() for name in [*added.names, *drop]}
     kept = [field for field in df.schema.fields if field.name.lower() not in gone]
     names = [field.name for field in kept]
+    # A text that is kept as it is goes to Python once.
+    texts = next((at for at, field in enumerate(kept) if field.name == text and isinstance(field.dataType, StringType)), None)
+    if texts is None:
+        texts, inputs = len(kept), [utf8(text), *inputs]
+    others = len(kept) + (texts == len(kept))
     # Read by position: the inputs follow the kept columns, whose names they may share.
     source = df.select(
         *[F.col(f"`{name}`") for name in names],
@@ -73,15 +89,11 @@ def with_computed(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, size in slice_borders(batch.column(len(names)), SLICE_BYTES):
-                arrays = batch.slice(start, size).columns
-                computed = function(*arrays[len(names):])
-                yield pa.RecordBatch.from_arrays([*arrays[: len(names)], *computed], names=[*names, *added.names])
-                del arrays, computed
-            # Arrow keeps freed memory, and a Python worker outlives its tasks.
-            del batch
-            pa.default_memory_pool().release_unused()
+        for batch in small_batches(batches, texts):
+            arrays = batch.columns
+            computed = function(pc.fill_null(arrays[texts].cast(pa.binary()), b""), *arrays[others:])
+            yield pa.RecordBatch.from_arrays([*arrays[: len(names)], *computed], names=[*names, *added.names])
+            del batch, arrays, computed
         finish()
 
     return source.mapInArrow(run, StructType([*kept, *added.fields]))

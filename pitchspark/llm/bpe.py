@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchspark.llm.batches import utf8, with_computed
+from pitchspark.llm.batches import with_computed
 from pitchspark.llm.chunks import ChunkCache
 
 #: Distinct chunks that a Python worker remembers in each generation, and half the words; a million take about 200 MB.
@@ -145,7 +145,7 @@ def read_definition(spark: SparkSession, tokenizer: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", keep_words: bool = True) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", keep_words: bool = True, drop: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with ``ids`` (the token ids of the whole text) and ``decoded`` (the text that the ids give back).
 
     ``tokenizer`` is the path of a vocabulary file on the driver. A Python
@@ -154,7 +154,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", keep_
 
     A null or empty text has no ids and decodes to an empty text; strings of
     special tokens inside a text become those tokens. Other columns pass
-    through; those named ``ids`` or ``decoded`` are replaced.
+    through, except those in ``drop``; those named ``ids`` or ``decoded`` are
+    replaced.
     """
     definition = read_definition(docs.sparkSession, tokenizer)
     remembered = REMEMBERED if keep_words else REMEMBERED // 8
@@ -170,4 +171,4 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, text: str = "text", keep_
         ids = cache.encode(texts)
         return [ids, encoder.decode(ids)]
 
-    return with_computed(docs, [utf8(text)], convert, "ids array<int>, decoded string", finish=forget)
+    return with_computed(docs, text, convert, "ids array<int>, decoded string", drop=drop, finish=forget)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchspark.llm.batches import free_name, utf8, window_hashes, word_hashes
+from pitchspark.llm.batches import free_name, small_batches, utf8, window_hashes, word_hashes
 from pitchspark.llm.license_templates import WORD_BYTES
 from pitchspark.session import cut_lineage
 
@@ -117,7 +117,7 @@ def find_leaks(
         def present(bits: np.ndarray) -> np.ndarray:
             return known.value[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1 == 1
 
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             rows = []
             for owner, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 hashes, places = seed_hashes(text_words(value), seeds)

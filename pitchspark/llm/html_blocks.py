@@ -13,7 +13,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitchspark.llm.batches import utf8, with_computed
+from pitchspark.llm.batches import with_computed
 
 #: Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -161,4 +161,4 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     def extract(values: pa.Array) -> list[pa.Array]:
         return [pa.array([main_text(value.decode("utf-8", "replace")) for value in values.to_pylist()], pa.string())]
 
-    return with_computed(pages, [utf8(html)], extract, "text string")
+    return with_computed(pages, html, extract, "text string")

@@ -79,7 +79,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of all documents and the texts they decode to, as digests."""
-    coded = encode_and_decode(texts(spark, data_dir), tokenizer_file()).select("doc_id", "ids", "decoded")
+    coded = encode_and_decode(texts(spark, data_dir), tokenizer_file(), drop=("text",))
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

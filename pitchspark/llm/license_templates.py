@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitchspark.llm.batches import utf8, with_computed
+from pitchspark.llm.batches import with_computed
 
 #: A-Z in lower case; digits, letters and all bytes of other characters belong to words, the rest separates them.
 WORD_BYTES = bytes(
@@ -140,4 +140,4 @@ def find_notices(docs: DataFrame, templates: dict[str, str], text: str = "text")
         kind = pa.list_(pa.struct({"label": pa.string(), "first": pa.int64(), "end": pa.int64()}))
         return [pa.array([count for count, _ in results], pa.int64()), pa.array(rows, kind)]
 
-    return with_computed(docs, [utf8(text)], scan, "n_words long, notices array<struct<label: string, first: long, end: long>>")
+    return with_computed(docs, text, scan, "n_words long, notices array<struct<label: string, first: long, end: long>>")

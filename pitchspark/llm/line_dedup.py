@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchspark.llm.batches import free_name, utf8, with_computed
+from pitchspark.llm.batches import free_name, small_batches, utf8, with_computed
 from pitchspark.session import cut_lineage
 
 SPACE = b" \t\n\v\f\r"
@@ -49,7 +49,7 @@ def seen_twice(docs: DataFrame, text: str, min_chars: int, size: int) -> np.ndar
     """
 
     def bits_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 0):
             keys = [key for value in batch.column(0).to_pylist() for key in document_keys(value, min_chars)]
             if not keys:
                 continue
@@ -125,7 +125,7 @@ def drop_repeated_lines(
     twice = docs.sparkSession.sparkContext.broadcast(seen_twice(docs, text, min_chars, filter_size))
 
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             keys, owners = [], []
             for owner, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = document_keys(value, min_chars)
@@ -174,6 +174,6 @@ def drop_repeated_lines(
 
     joined = docs.join(losses, F.col(doc_id).cast("long") == F.col(loser), "left")
     cleaned = with_computed(
-        joined, [utf8(text), F.col(lines)], without_lines, f"`{text}` string, n_lines long, n_dropped long", drop=[loser, lines]
+        joined, text, without_lines, f"`{text}` string, n_lines long, n_dropped long", [F.col(lines)], drop=[loser, lines]
     )
     return cleaned.select(*docs.columns, *[name for name in ("n_lines", "n_dropped") if name not in docs.columns])

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchspark.llm.batches import MULTIPLIER, likely_matches, utf8, window_hashes, word_hashes
+from pitchspark.llm.batches import MULTIPLIER, likely_matches, small_batches, utf8, window_hashes, word_hashes
 from pitchspark.llm.components import connected_components
 from pitchspark.session import cut_lineage
 
@@ -92,7 +92,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int, percent: int) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             rows = []
             for text in batch.column(1).to_pylist():
                 shingles = shingle_set(text, shingle_words)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchspark.llm.batches import MULTIPLIER, utf8, window_hashes, with_computed, word_hashes
+from pitchspark.llm.batches import MULTIPLIER, small_batches, utf8, window_hashes, with_computed, word_hashes
 from pitchspark.llm.chunks import distinct_chunks
 from pitchspark.session import cut_lineage
 
@@ -83,7 +83,7 @@ def count_grams(docs: DataFrame, text: str, language: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, Counter] = {}
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             for lang, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words = waiting.setdefault(lang, Counter())
                 words.update(value.split())
@@ -92,7 +92,6 @@ def count_grams(docs: DataFrame, text: str, language: str) -> DataFrame:
         for lang, words in waiting.items():
             if words:
                 yield grams_of(lang, words)
-        pa.default_memory_pool().release_unused()
 
     partial = docs.select(F.coalesce(F.col(language), F.lit("")), utf8(text)).mapInArrow(count, "language string, gram string, count long")
     return partial.groupBy("language", "gram").agg(F.sum("count").alias("count"))
@@ -307,10 +306,10 @@ def judge_quality(
         return [pa.array(column, kind) for column, kind in zip(zip(*rows) if rows else [()] * 6, kinds)]
 
     outputs = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, excess_loss double"
-    inputs = [utf8(text), F.coalesce(F.col(f"`{language}`").cast("string"), F.lit(""))]
+    languages = F.coalesce(F.col(f"`{language}`").cast("string"), F.lit(""))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return (
-        with_computed(docs, inputs, judge, outputs, drop=drop)
+        with_computed(docs, text, judge, outputs, [languages], drop)
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & F.col("excess_loss").between(lower, upper))
     )

@@ -142,4 +142,4 @@ def parse_transcripts(transcripts: DataFrame, model: RoleModel, transcript: str
         chats = ["".join(f"<|{role}|>\n{text}<|end|>\n" for role, text in turns) for turns in parsed]
         return [pa.array([[{"role": role, "text": text} for role, text in turns] for turns in parsed], kind), pa.array(chats, pa.string())]
 
-    return with_computed(transcripts, [utf8(transcript)], parse, "turns array<struct<role: string, text: string>>, chat string")
+    return with_computed(transcripts, transcript, parse, "turns array<struct<role: string, text: string>>, chat string")
