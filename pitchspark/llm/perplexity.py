@@ -1,9 +1,10 @@
-"""Quality rules for documents: simple counts and the perplexity of their spelling.
+"""Quality rules for documents: simple counts, and the perplexity of their spelling and of their words in order.
 
 A modified Kneser-Ney model of the characters inside words is counted by Spark
 over all documents, one model for each language. It is kept as sorted arrays of
 hashes, so a lookup is a binary search. Documents whose words are much harder or
-much easier to predict than their language's are rejected.
+much easier to predict than their language's are rejected, and so are those
+whose words are much less likely to follow each other.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchspark.llm.batches import MULTIPLIER, small_batches, utf8, window_hashes, with_computed, word_hashes
+from pitchspark.llm.batches import MULTIPLIER, free_name, small_batches, utf8, window_hashes, with_computed, word_hashes
 from pitchspark.llm.chunks import distinct_chunks
+from pitchspark.llm.word_order import text_key, word_losses
 from pitchspark.session import cut_lineage
 
 SPACE = b" \t\n\v\f\r"
@@ -260,16 +262,19 @@ def judge_quality(
     max_repeated: float = 0.5,
     lower: float = -0.4,
     upper: float = 0.4,
+    word_upper: float = 2.0,
     drop: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``docs`` with counts of each whole text, ``excess_loss``, ``base_failed`` and ``kept``.
+    """``docs`` with counts of each whole text, ``excess_loss``, ``word_excess_loss``, ``base_failed`` and ``kept``.
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols`` (``#*$%&|<>``),
     ``n_dup_lines`` and ``n_repeat_words``. A document fails the base rules with
     fewer than ``min_words`` words, or with more than ``max_repeated`` of them in
     repeated three-word windows. ``excess_loss`` is the logarithm of the
     document's perplexity per letter over that of its language; outside
-    ``lower`` to ``upper`` the document is rejected.
+    ``lower`` to ``upper`` the document is rejected. ``word_excess_loss`` is the
+    same per word for a model of words in order; above ``word_upper`` the document
+    is rejected. It has no lower bound, which near copies would fall below.
 
     A null or empty text has no words and fails. Documents without a language
     are one language of their own. Other columns pass through, except those in
@@ -308,9 +313,13 @@ def judge_quality(
     outputs = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, excess_loss double"
     languages = F.coalesce(F.col(f"`{language}`").cast("string"), F.lit(""))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
+    key = free_name(docs, "text_key")
+    words = word_losses(docs, text, language).withColumnRenamed("text", key)
     return (
-        with_computed(docs, text, judge, outputs, [languages], drop)
+        with_computed(docs.withColumn(key, text_key(text, language)), text, judge, outputs, [languages], [*drop, "word_excess_loss"])
+        .join(words, key, "left")
+        .drop(key)
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & F.col("excess_loss").between(lower, upper))
+        .withColumn("kept", ~F.col("base_failed") & F.col("excess_loss").between(lower, upper) & (F.col("word_excess_loss") <= word_upper))
     )
 

@@ -217,7 +217,7 @@ def test_pages_keep_articles_and_lose_the_rest():
 def test_quality_rules_reject_signs_and_keep_prose(spark):
     rows = [(i, prose(i, 120), "en") for i in range(60)]
     rows += [(100, " ".join(f"{word}&%#" for word in prose(100, 120).split()), "en"), (101, prose(101, 40), "en"), (102, "ka lo mi " * 40, "en")]
-    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).toPandas().set_index("doc_id")
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).toPandas().set_index("doc_id").sort_index()
     assert got.kept[:60].all() and not got.kept[[100, 101, 102]].any()
     assert got.base_failed[[100, 101, 102]].tolist() == [False, True, True]
     for i, text, _ in rows:
@@ -230,6 +230,21 @@ def test_quality_rules_reject_signs_and_keep_prose(spark):
         assert got.n_symbols[i] == len(re.findall(r"[#*$%&|<>]", text))
 
 
+def test_quality_rules_reject_words_in_random_order(spark):
+    # Made-up prose: three words can follow each word. The last document has the first one's words shuffled.
+    chance, rows = random.Random(9), []
+    for i in range(60):
+        at, words = chance.randrange(30), []
+        for _ in range(200):
+            words.append(WORDS[at])
+            at = (7 * at + chance.randrange(3)) % 30
+        rows.append((i, " ".join(words), "en"))
+    rows.append((100, " ".join(chance.sample(rows[0][1].split(), 200)), "en"))
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_repeated=1.0).toPandas().set_index("doc_id").sort_index()
+    assert got.kept[:60].all() and not got.kept[100] and not got.base_failed[100]
+    assert abs(got.excess_loss[100] - got.excess_loss[0]) < 1e-9
+
+
 def test_roles_are_recovered_in_held_out_transcripts(spark):
     # Made-up chats: one turn in ten has no speaker marker.
     chance, rows = random.Random(5), []
