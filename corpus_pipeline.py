@@ -16,7 +16,7 @@ from pitchspark.llm.jobs import tokenizer_file
 from pitchspark.llm.line_dedup import drop_repeated_lines
 from pitchspark.llm.near_duplicates import near_duplicates
 from pitchspark.llm.perplexity import judge_quality
-from pitchspark.session import work_dir
+from pitchspark.session import cut_lineage, work_dir
 from pitchspark.sources.tables import read_table
 
 
@@ -32,10 +32,20 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    copy = free_name(docs, "copy")
-    copies = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias(copy))
-    return docs.join(copies, F.col("doc_id") == F.col(copy), "left_anti")
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Rows without an id are grouped like others and kept only if no row of their
+    group has one. Different texts with the same id are different documents.
+    """
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    rows = keyed.groupBy(key).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("rows"))
+    groups = near_duplicates(keyed.select(key, "text"), doc_id=key).select(F.col("doc_id").alias(key), "component_id").distinct()
+    first = F.min(F.struct(F.col("id").isNull(), "id", key, "rows")).alias("first")
+    kept = cut_lineage(groups.join(rows, key).groupBy("component_id").agg(first).select(f"first.{key}", "first.rows"))
+    single = keyed.join(kept.where("rows = 1"), key, "left_semi")
+    repeated = keyed.join(kept.where("rows > 1"), key, "left_semi").dropDuplicates([key])
+    return single.union(repeated).drop(key)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

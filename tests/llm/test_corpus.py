@@ -259,6 +259,14 @@ def test_roles_are_recovered_in_held_out_transcripts(spark):
     assert [(row.turns, row.chat) for row in empty] == [([], "")] * 2
 
 
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    import corpus_pipeline
+
+    rows = [(1, prose(1, 90)), (1, prose(1, 90)), (2, prose(1, 90)), (3, prose(3, 90)), (3, prose(4, 90)), (None, prose(5, 90)), (None, prose(5, 90)), (None, prose(3, 90))]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[3], rows[4], rows[5]])
+
+
 def test_pipeline_keeps_one_clean_document_of_each_kind(spark, data_dir):
     import corpus_pipeline
 
