@@ -80,8 +80,8 @@ def fit_roles(labelled: DataFrame, transcript: str = "transcript", roles: str =
     """Count the model from transcripts whose lines are labelled.
 
     ``roles`` is an array with one entry for each line: a role, with ``+`` behind
-    it where a turn begins. Rows with another number of entries, or with other
-    roles, are left out. Tasks send their counts only, a table of fixed size.
+    it where a turn begins. Rows with another number of entries are left out,
+    and so are single lines with another role or none. Tasks send their counts only, a table of fixed size.
     Every count starts at one, so an empty table gives a uniform model.
     """
     states = {f"{role}{mark}": state_of(role, bool(mark)) for role in ROLES for mark in ("", "+")}
@@ -93,12 +93,13 @@ def fit_roles(labelled: DataFrame, transcript: str = "transcript", roles: str =
             for value, names in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 lines = value.decode("utf-8", "replace").split("\n")
                 path = np.array([states.get(name, -1) for name in names or ()], np.int64)
-                if len(path) != len(lines) or (path < 0).any():
+                if len(path) != len(lines):
                     continue
-                tables[0][path[0]] += 1
-                tables[1] += np.bincount(path[:-1] * STATES + path[1:], minlength=sizes[1])
+                known = path >= 0
+                tables[0][path[:1][known[:1]]] += 1
+                tables[1] += np.bincount((path[:-1] * STATES + path[1:])[known[:-1] & known[1:]], minlength=sizes[1])
                 for table, values, column in zip(tables[2:], FEATURES, line_features(lines).T):
-                    table += np.bincount(path * values + column, minlength=len(table))
+                    table += np.bincount((path * values + column)[known], minlength=len(table))
         flat = np.concatenate(tables)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], names=["cell", "count"])
 
