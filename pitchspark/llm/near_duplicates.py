@@ -88,16 +88,16 @@ def same_width(sketches: list[bytes]) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``doc``, ``size``, ``node`` (a hash of the set; null if empty), and ``sketch`` and ``keys`` once per task and set."""
+    """``doc``, ``size``, ``node`` (a hash of the set; null if empty), and ``sketch`` and ``keys`` once per task and set, in a row with an id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in small_batches(batches, 1):
             rows = []
-            for text in batch.column(1).to_pylist():
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 shingles = shingle_set(text, shingle_words)
                 node = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
-                if node is None or node in seen:
+                if doc is None or node is None or node in seen:
                     rows.append((len(shingles), node, None, None))
                 else:
                     seen.add(node)

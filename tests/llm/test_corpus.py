@@ -112,6 +112,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in got} == brute_components(texts)
 
 
+def test_copies_without_an_id_hide_no_near_duplicates(spark):
+    text, near = prose(1, 200), prose(1, 200) + " end"
+    docs = spark.createDataFrame([(None, text), (1, text), (2, near)], "doc_id long, text string").coalesce(1)
+    assert {row.doc_id: row.component_id for row in near_duplicates(docs).collect()} == {None: None, 1: 1, 2: 1}
+
+
 def test_large_groups_are_compared_cell_by_cell(spark, monkeypatch):
     monkeypatch.setattr("pitchspark.llm.near_duplicates.CELL", 3)
     rows = [(1, 10, i, i, 100, i, bytes(128)) for i in range(10)]
