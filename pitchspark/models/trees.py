@@ -7,6 +7,7 @@ thousand nodes at most) and is what explanation jobs broadcast.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np

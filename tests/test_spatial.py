@@ -31,8 +31,8 @@ def test_hexbin_assigns_nearest_centre(spark):
     from pitchspark.operators.spatial import pitch_hexbin
 
     pts = [(0.0, 0.0), (4.8, 5.5), (2.4, 2.77), (119.9, 79.9), (60.0, 40.0), (2.0, 1.0)]
-    rows = [(f"e{k}", "Pass", x, y) for k, (x, y) in enumerate(pts)]
-    df = spark.createDataFrame(rows, "event_id string, event_type string, x double, y double")
+    rows = [(f"e{k}", 1, "Pass", x, y) for k, (x, y) in enumerate(pts)]
+    df = spark.createDataFrame(rows, "event_id string, match_id long, event_type string, x double, y double")
     got = pitch_hexbin(df).collect()
     sx, sy = 120 / 25, 80 / (25 / np.sqrt(3))
     assert sum(r["count"] for r in got) == len(pts)
