@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from pitchspark.llm.bpe import encode_and_decode, encoder_of, read_definition
 from pitchspark.llm.decontamination import find_leaks
 from pitchspark.llm.html_blocks import extract_main_text
+from pitchspark.llm.lexical_search import search
 from pitchspark.llm.license_templates import NOTICES, PHRASES, find_notices
 from pitchspark.llm.line_dedup import drop_repeated_lines
 from pitchspark.llm.near_duplicates import near_duplicates
 from pitchspark.llm.perplexity import judge_quality
+from pitchspark.llm.repeated_passages import drop_repeated_passages
 from pitchspark.llm.sequences import read_documents, write_sequences
+from pitchspark.llm.whitening import whiten
 from pitchspark.session import work_dir
 from pitchspark.sources.tables import read_table
 
@@ -99,3 +102,19 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         vocabulary_size=49_408,
     )
     return read_documents(files)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark text best."""
+    return search(texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their four leading components, in standard deviations."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of 50 words or more that an earlier document has, as digests."""
+    kept = drop_repeated_passages(texts(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
