@@ -84,7 +84,12 @@ def shared_anchors(docs: DataFrame, window: int) -> np.ndarray:
 
 
 def shared_pieces(docs: DataFrame, window: int) -> DataFrame:
-    """``anchor``, ``piece`` (a hash of its words), ``doc``, ``row``, ``start`` and, once in a task at least, ``words`` of the pieces with a shared anchor."""
+    """``piece`` (a hash of its words), ``doc``, ``row`` and ``start`` of the pieces with a shared anchor.
+
+    One row for each piece in a slice of texts also has the ``anchor``, and the
+    smallest and largest id (``low`` and ``high``) of the slice's documents with
+    the piece. Its ``words`` come once in a task at least.
+    """
     known = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, window))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,26 +98,35 @@ def shared_pieces(docs: DataFrame, window: int) -> DataFrame:
             anchor, text, start, first, last, hashes = cut(batch.column(2), window)
             at = anchor % FILTER_BITS
             shared = np.flatnonzero(known.value[at >> 6] >> (at & 63) & 1)
+            contents = [hashes[a:b].tobytes() for a, b in zip(first[shared].tolist(), last[shared].tolist())]
+            pieces = np.array([xxhash.xxh3_64_intdigest(content) - (1 << 63) for content in contents], np.int64)
+            row, doc = (batch.column(i).to_numpy()[text[shared]] for i in (1, 0))
+            order = np.lexsort((doc, pieces))
+            new = np.append(True, np.diff(pieces[order]) != 0)[: len(order)]
+            one, other = order[new], order[np.append(new[1:], True)[: len(order)]]
+            high = np.zeros(len(order), np.int64)
+            high[one] = doc[other]
+            untold = np.ones(len(order), bool)
+            untold[one] = False
             if len(seen) > REMEMBERED_PIECES:
                 seen.clear()
-            pieces, words = [], []
-            for a, b in zip(first[shared].tolist(), last[shared].tolist()):
-                content = hashes[a:b].tobytes()
-                piece = xxhash.xxh3_64_intdigest(content) - (1 << 63)
-                words.append(None if piece in seen else content)
-                seen.add(piece)
-                pieces.append(piece)
-            ids = [batch.column(i).take(pa.array(text[shared])) for i in (0, 1)]
-            columns = [pa.array(anchor[shared]), pa.array(pieces, pa.int64()), *ids, pa.array(start[shared]), pa.array(words, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["anchor", "piece", "doc", "row", "start", "words"])
+            words: list[bytes | None] = [None] * len(order)
+            for at, piece in zip(one.tolist(), pieces[one].tolist()):
+                if piece not in seen:
+                    seen.add(piece)
+                    words[at] = contents[at]
+            columns = [pa.array(column) for column in (pieces, doc, row, start[shared])]
+            columns += [pa.array(column, mask=untold) for column in (anchor[shared], doc, high)]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(words, pa.binary())], names=names)
 
-    return docs.mapInArrow(run, "anchor long, piece long, doc long, row long, start long, words binary")
+    names = ["piece", "doc", "row", "start", "anchor", "low", "high", "words"]
+    return docs.mapInArrow(run, "piece long, doc long, row long, start long, anchor long, low long, high long, words binary")
 
 
-def first_holders(contents: DataFrame, window: int) -> DataFrame:
+def first_holders(pieces: DataFrame, window: int) -> DataFrame:
     """``piece``, ``first`` and ``end`` (words in the piece) and ``holder``: the first document that has all windows in between.
 
-    Parts whose holder is the only document with the piece, or the first of those with it, and no later one has it, are left out.
+    Parts that no later document than the holder has in this piece are left out.
     """
 
     def result(rows: list[tuple]) -> pa.RecordBatch:
@@ -138,8 +152,10 @@ def first_holders(contents: DataFrame, window: int) -> DataFrame:
         if rows:
             yield result(rows)
 
-    dealt = contents.select("anchor", "piece", "low", "high", "words").repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInArrow(run, "piece long, first long, end long, holder long")
+    # Dealt by anchor before they are grouped, so their words are shuffled once.
+    dealt = pieces.where("anchor is not null").select("anchor", "piece", "low", "high", "words").repartition("anchor")
+    contents = dealt.groupBy("anchor", "piece").agg(*[F.expr(part) for part in ("min(low)", "max(high)", "max(words)")])
+    return contents.sortWithinPartitions("anchor").mapInArrow(run, "piece long, first long, end long, holder long")
 
 
 def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", window: int = 50, drop: tuple[str, ...] = ()) -> DataFrame:
@@ -163,8 +179,7 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "d
     folder = work_dir(spark, "repeated_passages")
     shared_pieces(source, window).write.parquet(folder)
     pieces = spark.read.parquet(folder)
-    held = pieces.groupBy("piece").agg(*[F.expr(part) for part in ("min(anchor) anchor", "min(doc) low", "max(doc) high", "max(words) words")])
-    repeats = pieces.drop("words").join(first_holders(held, window), "piece").where("holder < doc")
+    repeats = pieces.select("piece", "doc", "row", "start").join(first_holders(pieces, window), "piece").where("holder < doc")
     spans = repeats.groupBy(F.col("row").alias(row)).agg(
         F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("end")).alias("end"))).alias("spans")
     )
