@@ -18,7 +18,7 @@ from pitchspark.functions.expressions import (
 from pitchspark.sources.events import dedup_events, has_location
 
 SHOT_COLUMNS = ["match_id", "team_id", "player_id", "x", "y", "shot_outcome", "shot_body_part",
-                "shot_type", "xg", "under_pressure", "minute"]
+                "shot_type", "xg", "under_pressure", "minute", "play_pattern"]
 
 
 def flag(cond: Column) -> Column:
@@ -51,6 +51,23 @@ def shot_features(events: DataFrame) -> DataFrame:
     )
 
 
+#: The values of a shot's situation that have a 0/1 feature of their own, named like them.
+SITUATIONS = {
+    "shot_body_part": ["Right Foot", "Left Foot", "Head"],
+    "shot_type": ["Open Play", "Free Kick", "Penalty", "Corner"],
+    "play_pattern": ["Regular Play", "From Throw In", "From Corner", "From Free Kick", "From Goal Kick", "From Counter", "From Kick Off"],
+}
+SITUATION_FEATURES = ["distance", "angle_open", "x", "y", "minute", "under_pressure", *[value for values in SITUATIONS.values() for value in values]]
+
+
+def shot_situations(events: DataFrame) -> DataFrame:
+    """Shots with place, time, pressure, and 0/1 features for body part, kind of shot and build-up."""
+    flags = [flag(F.col(name) == value).alias(value) for name, values in SITUATIONS.items() for value in values]
+    return located_shots(events).select(
+        "event_id", "match_id", goal_distance().alias("distance"), angle_open().alias("angle_open"), "x", "y", "minute",
+        flag(F.col("under_pressure")).alias("under_pressure"), *flags, flag(F.col("shot_outcome") == "Goal").alias("goal"), "xg")
+
+
 def pass_features(events: DataFrame, progressive_gain: float = 10.0) -> DataFrame:
     """Passes with start, end, Euclidean length, completion and a progressive flag.
 

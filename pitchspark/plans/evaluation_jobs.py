@@ -21,6 +21,7 @@ from pitchspark.plans.loaders import (
 )
 from pitchspark.plans.match_tables import _PER_TEAM_EVENTS_SQL, TEAM_MATCH_STATS_CTE
 
+CORRELATED = ["goals", "shots_on_target", "xg", "opponent_xg", "possession", "pass_accuracy", "home"]
 THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 
 
@@ -198,3 +199,20 @@ SELECT column_name, count(value)::BIGINT AS count, (count(*) - count(value))::BI
        quantile_cont(value, 0.75) AS q3, max(value) AS max
 FROM v GROUP BY column_name
 """
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of goals and the team-match features, the table behind a correlation heatmap."""
+    return st.correlation_matrix(stats_rows(spark, data_dir), CORRELATED)
+
+
+CORRELATION_MATRIX_SQL = "WITH " + ", ".join([CANONICAL_MATCHES_SQL, DEDUPLICATED_EVENTS_SQL, _PER_TEAM_EVENTS_SQL, TEAM_MATCH_STATS_CTE]) + f"""
+, named AS (
+  SELECT row_number() OVER () AS id, unnest({CORRELATED}) AS variable, unnest([{", ".join(f"{name}::DOUBLE" for name in CORRELATED)}]) AS value
+  FROM tms)
+SELECT a.variable, b.variable AS other, count(*) FILTER (WHERE a.value IS NOT NULL AND b.value IS NOT NULL) AS n,
+       CASE WHEN min(a.value) FILTER (WHERE b.value IS NOT NULL) < max(a.value) FILTER (WHERE b.value IS NOT NULL)
+             AND min(b.value) FILTER (WHERE a.value IS NOT NULL) < max(b.value) FILTER (WHERE a.value IS NOT NULL)
+            THEN corr(a.value, b.value) END AS correlation
+FROM named a JOIN named b USING (id) GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ import os
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier,
+    DecisionTreeClassifier, LogisticRegression, RandomForestClassifier,
 )
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchspark.functions.expressions import count_if
+from pitchspark.models.boosted import BoostedTrees
 from pitchspark.models.forest import fit_forest, oob_votes
 from pitchspark.models.trees import assemble, tree_structure
 from pitchspark.operators import evaluation as ev
@@ -116,25 +117,16 @@ def expected_goals_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("probability").alias("model_xg"), F.coalesce(F.sum("xg"), F.lit(0.0)).alias("provider_xg"))
 
 
-def fit_boosted_xg(train: DataFrame, early_stopping: bool = True, trees: int = 100, depth: int = 3,
-                   rate: float = 0.1, seed: int = SEED):
-    """Boosted trees on shot features; with early stopping a tenth of the training rows validate."""
-    rows = assemble(train, BOOSTED_FEATURES).withColumn("goal", F.col("goal").cast("double"))
-    extra = {}
-    if early_stopping:
-        rows = rows.withColumn("_validate", hash_fraction(F.col("event_id"), seed + 1) < 0.1)
-        extra = {"validationIndicatorCol": "_validate", "validationTol": 0.0}
-    gbt = GBTClassifier(featuresCol="features", labelCol="goal", maxIter=trees, maxDepth=depth, stepSize=rate,
-                        seed=seed, **extra)
-    return gbt.fit(rows)
+def fit_boosted_xg(train: DataFrame) -> BoostedTrees:
+    """Up to 100 trees of depth 3 at rate 0.1; they end once 10 trees in a row bring no AUC on a tenth of the rows."""
+    return BoostedTrees.fit(train, BOOSTED_FEATURES, "goal", "event_id", seed=SEED)
 
 
 def boosted_xg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted-tree xG (100 trees of depth 3, rate 0.1) scored on the held-out shots."""
+    """Boosted-tree xG scored on the held-out shots."""
     s = _shots(spark, data_dir)
     model = fit_boosted_xg(s.filter(F.col("split") == "train"))
-    test = assemble(s.filter(F.col("split") == "test"), BOOSTED_FEATURES)
-    return model.transform(test).select("event_id", vector_to_array("probability")[1].alias("probability"))
+    return model.score(s.filter(F.col("split") == "test"), ["event_id"])
 
 
 def _passes(spark: SparkSession, data_dir: str) -> DataFrame:

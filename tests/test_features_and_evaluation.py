@@ -26,6 +26,7 @@ CASES = [
     (evj.count_dispersion_check, evj.COUNT_DISPERSION_CHECK_SQL),
     (evj.goal_frequency_table, evj.GOAL_FREQUENCY_TABLE_SQL),
     (evj.goal_distribution, evj.GOAL_DISTRIBUTION_SQL),
+    (evj.correlation_matrix, evj.CORRELATION_MATRIX_SQL),
 ]
 
 
