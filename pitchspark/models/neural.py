@@ -3,11 +3,9 @@
 The weights are model-sized (a few thousand numbers) and live on the driver.
 Every partition runs the forward and backward passes over its rows with
 NumPy (``mapInPandas`` with Arrow batches).
-Each round is one Spark job: every partition takes a few full-batch Adam
-steps on its rows and the driver averages the weights by row count, so the
-number of jobs is the number of epochs divided by the steps per round. Rows
-with role ``valid`` only add to the validation loss, which drives early
-stopping.
+Each step is one Spark job: every partition sums the gradient of its own rows
+(all of them, or those of a mini-batch), and the driver takes the step. Rows
+with role ``valid`` only add to the validation loss, which can end the training.
 """
 
 from __future__ import annotations
@@ -20,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Training rows that are worth a task of their own.
+TASK_ROWS = 20_000
 RELU, SOFTMAX, SOFTPLUS, SIGMOID, LINEAR = "relu", "softmax", "softplus", "sigmoid", "linear"
 
 
@@ -179,28 +179,80 @@ def _shaped(flat: np.ndarray, like: list[np.ndarray]) -> list[np.ndarray]:
     return [part.reshape(a.shape) for part, a in zip(parts, like)]
 
 
-def _sums(net: Network, rows: DataFrame, objective, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Totals over all rows at ``weights``: loss, hits and number of training rows, loss and number of validation rows; the gradient."""
+def _sums(net: Network, rows: DataFrame, objective, weights: np.ndarray, batch: tuple[int, int, int] | None = None,
+          measure: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Totals over all rows at ``weights``: loss, hits and number of training rows, loss and number of validation rows; the gradient.
+
+    With ``batch`` (epoch, number of batches, which one) only the training rows of
+    that batch add to the gradient, and their number is a sixth total. Without
+    ``measure`` no other rows are looked at.
+    """
     def run(batches):
         local = Network(net.body, net.heads, _shaped(weights, net.weights))
-        totals, gradient = np.zeros(5), np.zeros(len(weights))
+        totals, gradient = np.zeros(6), np.zeros(len(weights))
         for pdf in batches:
             if not len(pdf):
                 continue
             x, y = np.stack(pdf["x"].to_numpy()), np.stack(pdf["y"].to_numpy())
             train = (pdf["role"] == "train").to_numpy()
-            if train.any():
-                loss, hits, grads = objective(local, x[train], _labels(objective, y[train]))
-                totals[:3] += loss, hits, train.sum()
+            inside = train if batch is None else train & in_batch(pdf["shuffle"].to_numpy(), *batch)
+            if inside.any():
+                loss, hits, grads = objective(local, x[inside], _labels(objective, y[inside]))
+                totals[:3] += loss, hits, inside.sum()
+                totals[5] += inside.sum()
                 gradient += _flat(grads)
-            if not train.all():
-                totals[3:] += objective(local, x[~train], _labels(objective, y[~train]))[0], (~train).sum()
+            if measure and (rest := train & ~inside).any():
+                totals[:3] += *objective(local, x[rest], _labels(objective, y[rest]))[:2], rest.sum()
+            if measure and not train.all():
+                totals[3:5] += objective(local, x[~train], _labels(objective, y[~train]))[0], (~train).sum()
         yield pd.DataFrame({"totals": [totals.tolist()], "gradient": [gradient.tolist()]})
 
     parts = rows.mapInPandas(run, "totals array<double>, gradient array<double>").collect()
     return np.sum([p["totals"] for p in parts], axis=0), np.sum([p["gradient"] for p in parts], axis=0)
 
 
+def in_batch(shuffle: np.ndarray, epoch: int, batches: int, number: int) -> np.ndarray:
+    """Which rows are in a batch of an epoch; ``shuffle`` is a random number of each row, mixed anew in every epoch."""
+    mixed = (shuffle.astype(np.int64).view(np.uint64) ^ np.uint64(epoch)) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(33)) % np.uint64(batches) == number
+
+
+def train_in_batches(net: Network, rows: DataFrame, objective, epochs: int, batches: int = 2, rate: float = 0.02, weight_decay: float = 1e-3):
+    """Adam over seeded mini-batches of ``rows`` (columns x, y, role and shuffle, a random number of each row).
+
+    A batch is a share of all rows, whatever their partitions, and takes one Spark
+    job, which sums its gradient where the rows are. The rate falls to zero over
+    the epochs. Returns for each epoch its number and the loss and accuracy of all
+    training rows and the loss of the validation rows (None without any), measured
+    with the weights at its end.
+    """
+    rows = rows.coalesce(1 + rows.count() // TASK_ROWS).cache()
+    weights = _flat(net.weights)
+    mean, square, history = np.zeros_like(weights), np.zeros_like(weights), []
+
+    def record(epoch: int, totals: np.ndarray) -> None:
+        n = max(totals[2], 1)
+        history.append((epoch, float(totals[0] / n), float(totals[1] / n), float(totals[3] / totals[4]) if totals[4] else None))
+
+    for epoch in range(1, epochs + 1):
+        for number in range(batches):
+            # The first batch of an epoch also measures the one before it.
+            totals, gradient = _sums(net, rows, objective, weights, (epoch, batches, number), measure=number == 0 and epoch > 1)
+            if number == 0 and epoch > 1:
+                record(epoch - 1, totals)
+            if not totals[5]:
+                continue
+            gradient = gradient / totals[5] + weight_decay * weights
+            step = (epoch - 1) * batches + number + 1
+            mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
+            moved = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            weights = weights - rate * (1 - (step - 1) / (epochs * batches)) * moved
+    record(epochs, _sums(net, rows, objective, weights)[0])
+    rows.unpersist()
+    net.weights = _shaped(weights, net.weights)
+    return history
+
+
 def _direction(gradient: np.ndarray, steps: list[np.ndarray], changes: list[np.ndarray]) -> np.ndarray:
     """The L-BFGS search direction from the last steps and the changes of the gradient over them."""
     q, shares = gradient.copy(), []

@@ -25,7 +25,7 @@ SEED = 42
 STATS = ["shots", "shots_on_target", "xg", "possession", "passes"]
 INPUTS = [f"{side}_{s}" for side in ("home", "away") for s in STATS]
 LABELS = ["H", "D", "A"]
-OUTCOME_EPOCHS = 60
+OUTCOME_EPOCHS = 100
 GOAL_EPOCHS = 100
 #: Ten inputs explain little of a result: a strong penalty keeps the network near the shares of the outcomes.
 OUTCOME_DECAY = 0.1
@@ -65,20 +65,28 @@ def outcome_network() -> nn.Network:
 
 
 def train_outcome_network(spark: SparkSession, data_dir: str):
-    """L-BFGS on four fifths of the matches, with a penalty on large weights."""
+    """Mini-batches of four fifths of the matches, with a penalty on large weights; the others are only measured."""
     rows, params = _prepared(spark, data_dir)
     net = outcome_network()
-    fit_rows = rows.filter(F.col("role") != "test").withColumn("y", F.array("_label"))
-    history = nn.train(net, fit_rows, nn.softmax_ce, OUTCOME_EPOCHS, weight_decay=OUTCOME_DECAY)
+    role = F.when(F.col("role") == "test", "valid").otherwise(F.col("role"))
+    fit_rows = rows.select("x", F.array("_label").alias("y"), role.alias("role"), F.xxhash64("match_id", F.lit(SEED)).alias("shuffle"))
+    history = nn.train_in_batches(net, fit_rows, nn.softmax_ce, OUTCOME_EPOCHS, weight_decay=OUTCOME_DECAY)
     return net, rows, history, params
 
 
+HISTORY_SCHEMA = "epoch int, train_loss double, train_accuracy double, validation_loss double"
+
+
+def model_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training loss and accuracy and validation loss of the outcome network after each epoch."""
+    return spark.createDataFrame(train_outcome_network(spark, data_dir)[2], HISTORY_SCHEMA)
+
+
 def mlp_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """ReLU network 10 -> 16 -> 3 for H/D/A; test-match probabilities; per-epoch history saved."""
     net, rows, history, _ = train_outcome_network(spark, data_dir)
     path = work_dir(spark, "mlp_outcome")
-    spark.createDataFrame(history, "epoch int, loss double, accuracy double, valid_loss double").write.mode(
-        "overwrite").parquet(os.path.join(path, "history"))
+    spark.createDataFrame(history, HISTORY_SCHEMA).write.parquet(os.path.join(path, "history"))
     save_weights(spark, net, os.path.join(path, "weights"))
     test = rows.filter(F.col("role") == "test")
     return nn.score(net, test, ["match_id"], [["p_h", "p_d", "p_a"]])
