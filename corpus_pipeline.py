@@ -6,6 +6,8 @@ all but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +22,20 @@ from pitchspark.session import cut_lineage, work_dir
 from pitchspark.sources.tables import read_table
 
 
+def with_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``operator`` makes of ``docs``, with their columns alone; those named like one that it adds keep their values."""
+    aside = {name: f"column_{at}" for at, name in enumerate(docs.columns) if name not in ("doc_id", "text", "lang")}
+    return operator(docs.withColumnsRenamed(aside)).select(*[F.col(aside.get(name, name)).alias(name) for name in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return judge_quality(docs).where("kept").select(docs.columns)
+    return with_own_columns(docs, lambda rows: judge_quality(rows).where("kept"))
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that many of them share; ``n_chars`` follows the text."""
-    kept = drop_repeated_lines(docs).select(docs.columns)
+    kept = with_own_columns(docs, drop_repeated_lines)
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 

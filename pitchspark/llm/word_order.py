@@ -1,107 +1,132 @@
-"""The perplexity of texts under a word trigram model counted from all documents.
+"""How likely the words of a text follow each other, by classes of words.
 
-The modified Kneser-Ney model stays a table that Spark joins with the documents'
-trigrams, so it may grow with them. Texts are dealt into two halves by their
-hash, and each is judged by the counts of the other half: a text, or a copy of
-it, never makes its own words likely.
+The most frequent words of a language are classes of their own, and all others
+share classes by their endings. Spark counts which class follows which over all
+documents. With a bounded number of classes the modified Kneser-Ney chances of
+all pairs fit in one small matrix, however many words there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchspark.llm.batches import small_batches, utf8, word_hashes
+from pitchspark.llm.batches import small_batches, utf8
 from pitchspark.llm.chunks import distinct_chunks
-from pitchspark.session import cut_lineage
 
-HALVES = (0, 1)
-#: Characters of scripts that put no spaces between words; each counts as a word.
-UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+#: Classes of a language: 0 stands before a text's first word, then come the frequent words, then the endings.
+CLASSES = 512
+FREQUENT = 384
+#: Bytes that make a word's ending.
+ENDING = 3
+#: Languages whose pairs a task counts at a time, and words whose classes it remembers.
+OPEN_LANGUAGES = 16
+REMEMBERED_WORDS = 200_000
 
 
-def text_key(text: str, language: str) -> Column:
-    """What texts are known by; its lowest bit is their half."""
-    return F.xxhash64(F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("")), utf8(text))
+def class_of(word: bytes, frequent: dict[bytes, int]) -> int:
+    return frequent.get(word) or 1 + FREQUENT + xxhash.xxh3_64_intdigest(word[-ENDING:]) % (CLASSES - FREQUENT - 1)
 
 
-def trigrams(docs: DataFrame, text: str, language: str) -> DataFrame:
-    """``language`` and ``text`` (hashes) and the hashed words ``a``, ``b`` and ``c`` for each word ``c`` of each text; 0 stands before the first."""
+def half_of(text: bytes) -> int:
+    """Texts are dealt into two halves, and each is judged by the other one, so no text or copy makes its own words likely."""
+    return xxhash.xxh3_64_intdigest(text) & 1
+
+
+def pairs_of(classes: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """The number of each word's pair of classes, its own and the one before it, in texts between ``borders``."""
+    before = np.append(0, classes[:-1])[: len(classes)]
+    before[borders[:-1][np.diff(borders) > 0]] = 0
+    return before * CLASSES + classes
+
+
+def discounted(counts: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    """Chances along the last axis: counts less their modified Kneser-Ney discounts, and what those leave shared out like ``lower``."""
+    seen = [float((counts == times).sum()) for times in (1, 2, 3, 4)]
+    once = seen[0] / (seen[0] + 2 * seen[1]) if seen[0] else 0.0
+    cuts = [max(0.0, k - (k + 1) * once * seen[k] / seen[k - 1]) if seen[k - 1] and once else 0.5 * k for k in (1, 2, 3)]
+    cut = np.minimum(np.choose(np.minimum(counts, 3), [0.0, *cuts]), counts)
+    total = counts.sum(axis=-1, keepdims=True)
+    return np.where(total > 0, (counts - cut + cut.sum(axis=-1, keepdims=True) * lower) / np.maximum(total, 1), lower)
+
+
+def chances(counts: np.ndarray) -> np.ndarray:
+    """The chance of each class after each class. The lower order counts the different classes before a class; none comes before 0."""
+    after = counts[:, 1:]
+    lower = discounted((after > 0).sum(axis=0), 1.0 / (CLASSES - 1))
+    return np.hstack([np.zeros((len(counts), 1)), discounted(after, lower)])
+
+
+@dataclass
+class WordOrder:
+    """The frequent words of a language, the loss of each pair of classes for texts of either half, and the usual loss per word."""
+
+    frequent: dict[bytes, int]
+    losses: np.ndarray
+    usual: float
+
+    @classmethod
+    def of(cls, frequent: dict[bytes, int], counts: np.ndarray) -> WordOrder:
+        with np.errstate(divide="ignore"):
+            losses = -np.log(np.stack([chances(half) for half in counts[::-1]])).astype(np.float32)
+        met = counts > 0
+        return cls(frequent, losses.reshape(2, -1), float((losses[met] * counts[met]).sum() / max(1, counts.sum())))
+
+
+def frequent_words(words: DataFrame) -> dict[str, dict[bytes, int]]:
+    """The classes of the most frequent words of each language; ``words`` has ``language``, ``word`` and ``count``."""
+    order = Window.partitionBy("language").orderBy(F.desc("count"), "word")
+    rows = words.withColumn("class", F.row_number().over(order)).where(F.col("class") <= FREQUENT).select("language", "word", "class")
+    found: dict[str, dict[bytes, int]] = {}
+    for language, word, number in rows.collect():
+        found.setdefault(language, {})[bytes(word)] = number
+    return found
+
+
+def fit_word_order(docs: DataFrame, words: DataFrame, text: str, language: str) -> dict[str, WordOrder]:
+    """A model for each language, from all documents and the counts of their ``words``."""
+    frequent = frequent_words(words)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 2):
-            spaced = pc.replace_substring_regex(batch.column(2).view(pa.string()), UNSPACED, r" \1 ")
-            borders, numbers, words = distinct_chunks(spaced)
-            hashes = word_hashes([word.lower() for word in words]).astype(np.uint32).view(np.int32)
-            filled = np.array([word != b"" for word in words], bool)[numbers]  # an empty text is split into one empty word
-            c = hashes[numbers]
-            row = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
-            place = np.arange(len(c)) - borders[row]
-            a, b = (np.where(place >= back, np.roll(c, back), 0).astype(np.int32) for back in (2, 1))
-            columns = [batch.column(at).to_numpy()[row] for at in (0, 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(column[filled]) for column in (*columns, a, b, c)], names=["language", "text", "a", "b", "c"])
-
-    languages = F.hash(F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("")))
-    return docs.select(languages, text_key(text, language), utf8(text)).mapInArrow(run, "language int, text long, a int, b int, c int")
-
-
-def with_chances(grams: DataFrame, context: list[str], lower: DataFrame | None) -> DataFrame:
-    """``grams`` with the chances ``p0`` and ``p1`` of ``c`` after the words ``context``, by the counts ``n0`` and ``n1`` of each half.
-
-    ``lower`` has the chances after one word less. Without it, what the discounts
-    leave is shared by all words of the language alike.
-    """
-    number = lambda half, k: F.count_if(F.col(f"n{half}") == k).cast("double").alias(f"seen{half}{k}")
-    seen = grams.groupBy("language").agg(F.count(F.lit(1)).alias("distinct"), *[number(half, k) for half in HALVES for k in (1, 2, 3, 4)])
-
-    def discount(half: int, k: int) -> Column:
-        count = lambda j: F.col(f"seen{half}{j}")
-        once = F.try_divide(count(1), count(1) + 2 * count(2))
-        value = F.coalesce(k - (k + 1) * once * F.try_divide(count(k + 1), count(k)), F.lit(0.5 * k))
-        return F.greatest(F.lit(0.0), value).alias(f"d{half}{k}")
-
-    def cut(half: int) -> Column:
-        count = F.col(f"n{half}")
-        discounts = F.when(count == 1, F.col(f"d{half}1")).when(count == 2, F.col(f"d{half}2")).otherwise(F.col(f"d{half}3"))
-        return F.least(discounts, count.cast("double")).alias(f"cut{half}")
-
-    discounts = seen.select("language", "distinct", *[discount(half, k) for half in HALVES for k in (1, 2, 3)])
-    priced = grams.join(F.broadcast(discounts), "language").select(*grams.columns, "distinct", *map(cut, HALVES))
-    sums = [F.sum(f"{name}{half}").alias(f"all_{name}{half}") for name in ("n", "cut") for half in HALVES]
-    priced = priced.join(priced.groupBy("language", *context).agg(*sums), ["language", *context])
-    if lower is None:
-        rest = [1 / F.col("distinct")] * 2
-    else:
-        rest = [F.col(f"lower{half}") for half in HALVES]
-        shorter = ["language", *context[1:], "c"]
-        priced = priced.join(lower.select(*shorter, *[F.col(f"p{half}").alias(f"lower{half}") for half in HALVES]), shorter)
-    chance = lambda half: F.coalesce(
-        F.try_divide(F.col(f"n{half}") - F.col(f"cut{half}") + F.col(f"all_cut{half}") * rest[half], F.col(f"all_n{half}")), rest[half]
-    )
-    return priced.select(*grams.columns, *[chance(half).alias(f"p{half}") for half in HALVES])
-
-
-def word_losses(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
-    """``text`` (its key) and ``word_excess_loss`` of each distinct text that has words.
-
-    That is the logarithm of the text's perplexity per word over that of all
-    texts in its language.
-    """
-    places = trigrams(docs, text, language)
-    half = F.col("text").bitwiseAND(1)
-    three = cut_lineage(places.groupBy("language", "a", "b", "c").agg(*[F.count_if(half == at).alias(f"n{at}") for at in HALVES]))
-    # Shorter runs count by the distinct words before them.
-    before = [F.count_if(F.col(f"n{at}") > 0).alias(f"n{at}") for at in HALVES]
-    two = three.groupBy("language", "b", "c").agg(*before)
-    one = two.groupBy("language", "c").agg(*before)
-    chances = with_chances(three, ["a", "b"], with_chances(two, ["b"], with_chances(one, [], None)))
-    losses = chances.select("language", "a", "b", "c", *[(-F.log(f"p{at}")).cast("float").alias(f"loss{at}") for at in HALVES])
-    judged = places.join(losses, ["language", "a", "b", "c"]).withColumn("loss", F.when(half == 0, F.col("loss1")).otherwise(F.col("loss0")))
-    texts = cut_lineage(judged.groupBy("language", "text").agg(F.sum("loss").alias("loss"), F.count(F.lit(1)).alias("words")))
-    usual = texts.groupBy("language").agg((F.sum("loss") / F.sum("words")).alias("usual"))
-    return texts.join(F.broadcast(usual), "language").select("text", (F.col("loss") / F.col("words") - F.col("usual")).alias("word_excess_loss"))
+        tables: dict[str, np.ndarray] = {}
+        known: dict[tuple[str, bytes], int] = {}
+
+        def result(name: str) -> pa.RecordBatch:
+            counts = tables.pop(name)
+            pair = np.flatnonzero(counts)
+            return pa.RecordBatch.from_arrays([pa.array([name] * len(pair), pa.string()), pa.array(pair.astype(np.int32)), pa.array(counts[pair])], names=["language", "pair", "count"])
+
+        for batch in small_batches(batches, 1):
+            names = np.array(batch.column(0).to_pylist(), object)
+            for name in set(names):
+                values = batch.column(1).take(pa.array(np.flatnonzero(names == name)))
+                borders, numbers, distinct = distinct_chunks(values)
+                if len(known) > REMEMBERED_WORDS:
+                    known.clear()
+                known.update({(name, word): class_of(word, shared.value.get(name, {})) for word in distinct if (name, word) not in known})
+                classes = np.array([known[name, word] for word in distinct], np.int64)[numbers]
+                filled = np.array([word != b"" for word in distinct], bool)[numbers]  # an empty text is split into one empty word
+                half = np.repeat([half_of(value) for value in values.to_pylist()], np.diff(borders))
+                if name not in tables:
+                    if len(tables) >= OPEN_LANGUAGES:
+                        yield result(next(iter(tables)))
+                    tables[name] = np.zeros(2 * CLASSES * CLASSES, np.int64)
+                tables[name] += np.bincount((half * CLASSES * CLASSES + pairs_of(classes, borders))[filled], minlength=len(tables[name]))
+        for name in list(tables):
+            yield result(name)
+
+    source = docs.select(F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("")), utf8(text))
+    rows = source.mapInArrow(run, "language string, pair int, count long").groupBy("language", "pair").agg(F.sum("count").alias("count")).toPandas()
+    models = {}
+    for name, own in rows.groupby("language"):
+        counts = np.zeros(2 * CLASSES * CLASSES, np.int64)
+        counts[own["pair"]] = own["count"]
+        models[name] = WordOrder.of(frequent.get(name, {}), counts.reshape(2, CLASSES, CLASSES))
+    return models

@@ -24,6 +24,7 @@ from pitchspark.llm.sequences import open_sequences, read_documents, sequence, w
 from pitchspark.llm.storage import new_file
 from pitchspark.llm.token_files import count_document_tokens
 from pitchspark.llm.transcripts import fit_roles, parse_transcripts
+from pitchspark.llm.word_order import CLASSES, chances
 
 SCHEMA = "doc_id long, text string, lang string, n_words string, __lines string"
 WORDS = [a + b for a in "ka lo mi su te".split() for b in "ran vel dor nis pou gax".split()]
@@ -251,6 +252,19 @@ def test_quality_rules_reject_words_in_random_order(spark):
     assert abs(got.excess_loss[100] - got.excess_loss[0]) < 1e-9
 
 
+def test_a_language_without_words_has_no_losses(spark):
+    rows = [(1, None, "xx"), (2, " ", "xx"), (3, prose(3, 60), "en")]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).orderBy("doc_id").collect()
+    assert [(row.n_words, row.excess_loss is None, row.kept) for row in got] == [(0, True, False), (0, True, False), (60, False, True)]
+
+
+def test_chances_after_each_class_add_up_to_one():
+    rng = np.random.default_rng(1)
+    for counts in (rng.poisson(0.02, (CLASSES, CLASSES)), np.zeros((CLASSES, CLASSES), int), np.diag(np.arange(CLASSES))):
+        np.testing.assert_allclose(chances(counts).sum(axis=1), 1)
+        assert (chances(counts)[:, 1:] > 0).all()
+
+
 def test_roles_are_recovered_in_held_out_transcripts(spark):
     # Made-up chats: one turn in ten has no speaker marker.
     chance, rows = random.Random(5), []
