@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pitchspark.llm.batches import MULTIPLIER, small_batches, utf8, window_hashes, with_computed, word_hashes
 from pitchspark.llm.chunks import distinct_chunks
-from pitchspark.llm.word_order import class_of, fit_word_order, half_of, pairs_of
+from pitchspark.llm.word_order import classes_of, fit_word_order, half_of, pairs_of
 from pitchspark.session import cut_lineage
 
 SPACE = b" \t\n\v\f\r"
@@ -67,35 +67,13 @@ def gram_keys(grams: list[str]) -> np.ndarray:
     return np.choose(sizes - 1, [key[ends] for key in suffix_keys(codes)[1:]]) if len(grams) else np.empty(0, np.uint64)
 
 
-def count_words(docs: DataFrame, text: str, language: str) -> DataFrame:
-    """``language``, ``word`` (as bytes) and ``count`` for each word of all documents."""
-
-    def counted(lang: str, words: Counter) -> pa.RecordBatch:
-        columns = [pa.array([lang] * len(words)), pa.array(list(words), pa.binary()), pa.array(list(words.values()), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=["language", "word", "count"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[str, Counter] = {}
-        for batch in small_batches(batches, 1):
-            for lang, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = waiting.setdefault(lang, Counter())
-                words.update(value.split())
-                if len(words) > COUNTED_WORDS:
-                    yield counted(lang, waiting.pop(lang))
-        for lang, words in waiting.items():
-            if words:
-                yield counted(lang, words)
-
-    partial = docs.select(F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("")), utf8(text)).mapInArrow(count, "language string, word binary, count long")
-    return partial.groupBy("language", "word").agg(F.sum("count").alias("count"))
-
-
-def count_grams(counted: DataFrame) -> DataFrame:
+def count_grams(docs: DataFrame, text: str, language: str) -> DataFrame:
     """``language``, ``gram``, ``count``: for each character of each word, the longest gram of up to ORDER characters that ends there."""
 
-    def grams_of(lang: str, words: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
+    def grams_of(lang: str, counts: Counter) -> pa.RecordBatch:
+        words = list(counts)
         codes, place = characters(words)
-        weights = counts[np.cumsum(codes == 0x20) - 1]
+        weights = np.fromiter(counts.values(), np.int64, len(words))[np.cumsum(codes == 0x20) - 1]
         keys, sizes = suffix_keys(codes), np.minimum(place + 1, ORDER)
         chosen = np.choose(sizes - 1, keys[1:])
         at = np.flatnonzero(place > 0)
@@ -105,14 +83,20 @@ def count_grams(counted: DataFrame) -> DataFrame:
         totals = np.bincount(group, weights[at]).astype(np.int64)
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.string()), pa.array(totals)], names=["language", "gram", "count"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, Counter] = {}
         for batch in small_batches(batches, 1):
-            languages = np.array(batch.column(0).to_pylist(), object)
-            for lang in set(languages):
-                own = np.flatnonzero(languages == lang)
-                yield grams_of(lang, batch.column(1).take(pa.array(own)).to_pylist(), batch.column(2).to_numpy()[own])
+            for lang, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = waiting.setdefault(lang, Counter())
+                words.update(value.split())
+                if len(words) > COUNTED_WORDS:
+                    yield grams_of(lang, waiting.pop(lang))
+        for lang, words in waiting.items():
+            if words:
+                yield grams_of(lang, words)
 
-    return counted.mapInArrow(run, "language string, gram string, count long").groupBy("language", "gram").agg(F.sum("count").alias("count"))
+    partial = docs.select(F.coalesce(F.col(language), F.lit("")), utf8(text)).mapInArrow(count, "language string, gram string, count long")
+    return partial.groupBy("language", "gram").agg(F.sum("count").alias("count"))
 
 
 def kneser_ney(grams: DataFrame) -> DataFrame:
@@ -195,8 +179,8 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: f
     return np.where(keys[at] == distinct, values[at], default)[group]
 
 
-def fit_spelling(words: DataFrame) -> dict[str, SpellingModel]:
-    """One model per language from the counts of all ``words``.
+def fit_spelling(docs: DataFrame, text: str = "text", language: str = "lang") -> dict[str, SpellingModel]:
+    """One model per language from the words of all documents; a null language is the language "".
 
     A model has an entry for each distinct sequence of up to ORDER characters
     inside words. Their number follows the alphabet, not the documents, and only
@@ -212,7 +196,7 @@ def fit_spelling(words: DataFrame) -> dict[str, SpellingModel]:
             keys = [pa.array(column.view(np.int64)) for column in (gram_keys(grams), contexts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *keys, *batch.columns[2:]], names=names)
 
-    counted = cut_lineage(count_grams(words))
+    counted = cut_lineage(count_grams(docs, text, language))
     names = ["language", "gram", "context", "share", "backoff"]
     table = kneser_ney(counted).mapInArrow(keyed, "language string, gram long, context long, share double, backoff double").toArrow()
     models = {}
@@ -225,7 +209,7 @@ def fit_spelling(words: DataFrame) -> dict[str, SpellingModel]:
             grams[order], rows["share"].to_numpy()[order], distinct, rows["backoff"].to_numpy()[first], int((contexts == 0).sum())
         )
 
-    shared = words.sparkSession.sparkContext.broadcast(models)
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,20 +280,18 @@ def judge_quality(
     are one language of their own. Other columns pass through, except those in
     ``drop``; those named like an output are replaced.
     """
-    counted = cut_lineage(count_words(docs, text, language))
-    models = docs.sparkSession.sparkContext.broadcast(fit_spelling(counted))
-    orders = docs.sparkSession.sparkContext.broadcast(fit_word_order(docs, counted, text, language))
-    known: dict[str, dict[bytes, tuple[float, int, int]]] = {}
+    models = docs.sparkSession.sparkContext.broadcast(fit_spelling(docs, text, language))
+    orders = docs.sparkSession.sparkContext.broadcast(fit_word_order(docs, text, language))
+    known: dict[str, dict[bytes, tuple[float, int]]] = {}
 
     def losses_of(name: str, words: list[bytes]) -> np.ndarray:
-        """The loss, the letters and the class of distinct words, remembered between batches."""
+        """The loss and the letters of distinct words, remembered between batches."""
         losses = known.setdefault(name, {})
         if len(losses) > REMEMBERED_WORDS:
             losses.clear()
         if new := [word for word in words if word not in losses]:
-            classes = [class_of(word, orders.value[name].frequent) for word in new]
-            losses.update(zip(new, zip(*(column.tolist() for column in models.value[name].word_losses(new)), classes)))
-        return np.array([losses[word] for word in words]).reshape(-1, 3)
+            losses.update(zip(new, zip(*(column.tolist() for column in models.value[name].word_losses(new)))))
+        return np.array([losses[word] for word in words]).reshape(-1, 2)
 
     def judge(texts: pa.Array, languages: pa.Array) -> list[pa.Array]:
         rows: list[tuple] = [()] * len(texts)
@@ -323,9 +305,9 @@ def judge_quality(
                 borders, numbers = np.searchsorted(numbers_of_words, borders), numbers[numbers_of_words]
             found = np.empty((0, 3))
             if len(numbers):  # a language may have empty texts alone
-                found = losses_of(name, words)[numbers]
                 halves = np.repeat([half_of(value) for value in values.to_pylist()], np.diff(borders))
-                found[:, 2] = orders.value[name].losses[halves, pairs_of(found[:, 2].astype(np.int64), borders)]
+                order = orders.value[name].losses[halves, pairs_of(classes_of(words)[numbers], borders)]
+                found = np.column_stack([losses_of(name, words)[numbers], order])
             totals = np.concatenate([np.zeros((1, 3)), np.cumsum(found, axis=0)])[borders]
             hashes = word_hashes(words)[numbers]
             for at, value, start, end, (loss, letters, order) in zip(own, values.to_pylist(), borders, borders[1:], np.diff(totals, axis=0)):

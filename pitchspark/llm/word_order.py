@@ -1,9 +1,9 @@
 """How likely the words of a text follow each other, by classes of words.
 
-The most frequent words of a language are classes of their own, and all others
-share classes by their endings. Spark counts which class follows which over all
-documents. With a bounded number of classes the modified Kneser-Ney chances of
-all pairs fit in one small matrix, however many words there are.
+Short words, which hold sentences together, are told apart, and longer ones share
+classes by their endings. Spark counts which class follows which over all
+documents. With a fixed number of classes the modified Kneser-Ney chances of all
+pairs fit in one small matrix, however many words there are.
 """
 
 from __future__ import annotations
@@ -13,25 +13,32 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchspark.llm.batches import small_batches, utf8
+from pitchspark.llm.batches import MULTIPLIER, small_batches, utf8
 from pitchspark.llm.chunks import distinct_chunks
 
-#: Classes of a language: 0 stands before a text's first word, then come the frequent words, then the endings.
+#: Classes of a language; 0 stands before a text's first word.
 CLASSES = 512
-FREQUENT = 384
-#: Bytes that make a word's ending.
-ENDING = 3
-#: Languages whose pairs a task counts at a time, and words whose classes it remembers.
+#: Bytes of the longest words that are told apart as a whole, and of the endings of others.
+WHOLE, ENDING = 6, 3
+#: Languages whose pairs a task counts at a time.
 OPEN_LANGUAGES = 16
-REMEMBERED_WORDS = 200_000
 
 
-def class_of(word: bytes, frequent: dict[bytes, int]) -> int:
-    return frequent.get(word) or 1 + FREQUENT + xxhash.xxh3_64_intdigest(word[-ENDING:]) % (CLASSES - FREQUENT - 1)
+def classes_of(words: list[bytes]) -> np.ndarray:
+    """The class of each word, from a hash of its last bytes."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(sizes) + WHOLE
+    codes = np.frombuffer(bytes(WHOLE) + b"".join(words), np.uint8).astype(np.uint64)
+    compared = np.where(sizes > WHOLE, ENDING, sizes)
+    key = (sizes > WHOLE).astype(np.uint64)
+    for back in range(1, WHOLE + 1):
+        key = key << np.uint64(8) | np.where(back <= compared, codes[ends - back], np.uint64(0))
+    return 1 + ((key * MULTIPLIER >> np.uint64(33)) % np.uint64(CLASSES - 1)).astype(np.int64)
 
 
 def half_of(text: bytes) -> int:
@@ -65,38 +72,24 @@ def chances(counts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class WordOrder:
-    """The frequent words of a language, the loss of each pair of classes for texts of either half, and the usual loss per word."""
+    """The loss of each pair of classes for texts of either half, and the usual loss per word."""
 
-    frequent: dict[bytes, int]
     losses: np.ndarray
     usual: float
 
     @classmethod
-    def of(cls, frequent: dict[bytes, int], counts: np.ndarray) -> WordOrder:
+    def of(cls, counts: np.ndarray) -> WordOrder:
         with np.errstate(divide="ignore"):
             losses = -np.log(np.stack([chances(half) for half in counts[::-1]])).astype(np.float32)
         met = counts > 0
-        return cls(frequent, losses.reshape(2, -1), float((losses[met] * counts[met]).sum() / max(1, counts.sum())))
+        return cls(losses.reshape(2, -1), float((losses[met] * counts[met]).sum() / max(1, counts.sum())))
 
 
-def frequent_words(words: DataFrame) -> dict[str, dict[bytes, int]]:
-    """The classes of the most frequent words of each language; ``words`` has ``language``, ``word`` and ``count``."""
-    order = Window.partitionBy("language").orderBy(F.desc("count"), "word")
-    rows = words.withColumn("class", F.row_number().over(order)).where(F.col("class") <= FREQUENT).select("language", "word", "class")
-    found: dict[str, dict[bytes, int]] = {}
-    for language, word, number in rows.collect():
-        found.setdefault(language, {})[bytes(word)] = number
-    return found
-
-
-def fit_word_order(docs: DataFrame, words: DataFrame, text: str, language: str) -> dict[str, WordOrder]:
-    """A model for each language, from all documents and the counts of their ``words``."""
-    frequent = frequent_words(words)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def fit_word_order(docs: DataFrame, text: str, language: str) -> dict[str, WordOrder]:
+    """A model for each language, from all documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, np.ndarray] = {}
-        known: dict[tuple[str, bytes], int] = {}
 
         def result(name: str) -> pa.RecordBatch:
             counts = tables.pop(name)
@@ -108,10 +101,7 @@ def fit_word_order(docs: DataFrame, words: DataFrame, text: str, language: str)
             for name in set(names):
                 values = batch.column(1).take(pa.array(np.flatnonzero(names == name)))
                 borders, numbers, distinct = distinct_chunks(values)
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                known.update({(name, word): class_of(word, shared.value.get(name, {})) for word in distinct if (name, word) not in known})
-                classes = np.array([known[name, word] for word in distinct], np.int64)[numbers]
+                classes = classes_of(distinct)[numbers]
                 filled = np.array([word != b"" for word in distinct], bool)[numbers]  # an empty text is split into one empty word
                 half = np.repeat([half_of(value) for value in values.to_pylist()], np.diff(borders))
                 if name not in tables:
@@ -123,10 +113,11 @@ def fit_word_order(docs: DataFrame, words: DataFrame, text: str, language: str)
             yield result(name)
 
     source = docs.select(F.coalesce(F.col(f"`{language}`").cast("string"), F.lit("")), utf8(text))
-    rows = source.mapInArrow(run, "language string, pair int, count long").groupBy("language", "pair").agg(F.sum("count").alias("count")).toPandas()
+    rows = source.mapInArrow(run, "language string, pair int, count long").groupBy("language", "pair").agg(F.sum("count").alias("count")).toArrow()
     models = {}
-    for name, own in rows.groupby("language"):
+    for name in pc.unique(rows["language"]).to_pylist():
+        own = rows.filter(pc.equal(rows["language"], name))
         counts = np.zeros(2 * CLASSES * CLASSES, np.int64)
-        counts[own["pair"]] = own["count"]
-        models[name] = WordOrder.of(frequent.get(name, {}), counts.reshape(2, CLASSES, CLASSES))
+        counts[own["pair"].to_numpy()] = own["count"].to_numpy()
+        models[name] = WordOrder.of(counts.reshape(2, CLASSES, CLASSES))
     return models

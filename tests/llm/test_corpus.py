@@ -24,7 +24,7 @@ from pitchspark.llm.sequences import open_sequences, read_documents, sequence, w
 from pitchspark.llm.storage import new_file
 from pitchspark.llm.token_files import count_document_tokens
 from pitchspark.llm.transcripts import fit_roles, parse_transcripts
-from pitchspark.llm.word_order import CLASSES, chances
+from pitchspark.llm.word_order import CLASSES, chances, classes_of
 
 SCHEMA = "doc_id long, text string, lang string, n_words string, __lines string"
 WORDS = [a + b for a in "ka lo mi su te".split() for b in "ran vel dor nis pou gax".split()]
@@ -258,6 +258,11 @@ def test_a_language_without_words_has_no_losses(spark):
     assert [(row.n_words, row.excess_loss is None, row.kept) for row in got] == [(0, True, False), (0, True, False), (60, False, True)]
 
 
+def test_short_words_have_their_own_class_and_long_ones_that_of_their_ending():
+    found = classes_of([b"", b"the", b"then", b"walking", b"thinking", b"ing", "né".encode(), b"the"]).tolist()
+    assert found[1] == found[7] != found[2] and found[3] == found[4] != found[5] and all(0 < number < CLASSES for number in found)
+
+
 def test_chances_after_each_class_add_up_to_one():
     rng = np.random.default_rng(1)
     for counts in (rng.poisson(0.02, (CLASSES, CLASSES)), np.zeros((CLASSES, CLASSES), int), np.diag(np.arange(CLASSES))):
