@@ -136,18 +136,43 @@ def kneser_ney(grams: DataFrame) -> DataFrame:
     )
 
 
+@dataclass
+class HashArray:
+    """Values of sorted 64-bit hashes. ``starts`` tells where the hashes with each beginning stand, so few are compared."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    starts: np.ndarray
+    shift: np.uint64
+    steps: int
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> HashArray:
+        order = np.argsort(keys)
+        keys = keys[order]
+        bits = len(keys).bit_length() + 1
+        shift = np.uint64(64 - bits)
+        starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << shift)
+        steps = int(np.diff(np.append(starts, len(keys))).max())
+        return cls(np.append(keys, np.uint64(2**64 - 1)), np.append(values[order], 0.0), starts, shift, steps)
+
+    def get(self, wanted: np.ndarray, default: float) -> np.ndarray:
+        at = self.starts[wanted >> self.shift]
+        for _ in range(self.steps):
+            at += self.keys[at] < wanted
+        return np.where(self.keys[at] == wanted, self.values[at], default)
+
+
 @dataclass
 class SpellingModel:
-    """Sorted keys of grams with their shares, and of contexts with their back-off weights.
+    """The shares of grams and the back-off weights of contexts.
 
     ``entropy`` is the loss of the words it was counted from, per letter. Signs add
     to a text's loss but not to its letters, so a text full of them stands out.
     """
 
-    grams: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    backoffs: np.ndarray
+    shares: HashArray
+    backoffs: HashArray
     characters: int
     entropy: float = 0.0
 
@@ -157,8 +182,8 @@ class SpellingModel:
         chance = np.full(len(codes), 1.0 / (self.characters + 1))
         for n in range(1, ORDER + 1):
             at = np.flatnonzero(place >= max(1, n - 1))
-            chance[at] *= look_up(self.contexts, self.backoffs, keys[n - 1][at - 1], 1.0)
-            chance[at] += look_up(self.grams, self.shares, keys[n][at], 0.0)
+            chance[at] *= self.backoffs.get(keys[n - 1][at - 1], 1.0)
+            chance[at] += self.shares.get(keys[n][at], 0.0)
         return np.where(place > 0, -np.log(chance), 0.0)
 
     def word_losses(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -173,12 +198,6 @@ def is_letter(codes: np.ndarray) -> np.ndarray:
     return LETTERS[np.minimum(codes, 128)]
 
 
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    distinct, group = np.unique(wanted, return_inverse=True)
-    at = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)
-    return np.where(keys[at] == distinct, values[at], default)[group]
-
-
 def fit_spelling(docs: DataFrame, text: str = "text", language: str = "lang") -> dict[str, SpellingModel]:
     """One model per language from the words of all documents; a null language is the language "".
 
@@ -203,11 +222,9 @@ def fit_spelling(docs: DataFrame, text: str = "text", language: str = "lang") ->
     for name in pc.unique(table["language"]).to_pylist():
         rows = table.filter(pc.equal(table["language"], name))
         grams, contexts = (rows[column].to_numpy().view(np.uint64) for column in ("gram", "context"))
-        order = np.argsort(grams)
         distinct, first = np.unique(contexts, return_index=True)
-        models[name] = SpellingModel(
-            grams[order], rows["share"].to_numpy()[order], distinct, rows["backoff"].to_numpy()[first], int((contexts == 0).sum())
-        )
+        shares, backoffs = HashArray.of(grams, rows["share"].to_numpy()), HashArray.of(distinct, rows["backoff"].to_numpy()[first])
+        models[name] = SpellingModel(shares, backoffs, int((contexts == 0).sum()))
 
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
