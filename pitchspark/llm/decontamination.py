@@ -20,6 +20,10 @@ from pitchspark.session import cut_lineage
 
 #: 1: the word counts; 0: any word.
 SEEDS = ("1110100101", "11010001011", "1100110010001")
+#: Texts with fewer words are also joined by runs of neighbouring words, because few places of a seed fit into them.
+SEEDED_WORDS = 12
+#: The fewest words of a text in which one differing word is accepted wherever it stands.
+HALVED_WORDS = 9
 
 
 def text_words(text: bytes) -> np.ndarray:
@@ -38,26 +42,46 @@ def seed_hashes(words: np.ndarray, seeds: tuple[str, ...]) -> tuple[np.ndarray,
     return np.concatenate([hashes for hashes, _ in found]), np.concatenate([places for _, places in found])
 
 
+def run_hashes(words: np.ndarray, run: int) -> np.ndarray:
+    """The hash of every run of ``run`` neighbouring words."""
+    return window_hashes(words, range(run)) - np.uint64(run)
+
+
+def short_text_runs(count: int) -> list[tuple[int, int]]:
+    """First word and length of the runs that stand for a short text: all of its words, or each half."""
+    if not 0 < count < SEEDED_WORDS:
+        return []
+    return [(0, count)] if count < HALVED_WORDS else [(0, count // 2), (count // 2, count - count // 2)]
+
+
 def filter_places(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The two bits of each hash in a Bloom filter of ``size`` bits."""
     return hashes % np.uint64(size), (hashes >> np.uint64(32)) * np.uint64(0x9E3779B1) % np.uint64(size)
 
 
 def benchmark_seeds(items: DataFrame, seeds: tuple[str, ...], size: int) -> DataFrame:
-    """``hash``, ``item``, ``item_at`` and the filter's ``bits`` for every seed of every benchmark text."""
+    """``hash``, ``item``, ``item_at``, ``run`` and the filter's ``bits`` for every seed and run of every benchmark text.
+
+    ``run`` is the length of a run of words, and 0 for a seed.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes, places = seed_hashes(text_words(text), seeds)
+                words = text_words(text)
+                hashes, places = seed_hashes(words, seeds)
+                runs = short_text_runs(len(words))
+                lengths = np.concatenate([np.zeros(len(hashes), np.int64), np.array([run for _, run in runs], np.int64)])
+                hashes = np.concatenate([hashes, *[run_hashes(words[start : start + run], run) for start, run in runs]])
+                places = np.concatenate([places, np.array([start for start, _ in runs], np.int64)])
                 bits = np.stack(filter_places(hashes, size), axis=1).ravel().astype(np.int64)
                 borders = pa.array(np.arange(len(hashes) + 1, dtype=np.int32) * 2)
-                columns = [pa.array(hashes.view(np.int64)), pa.array([item] * len(hashes), pa.int64()), pa.array(places, pa.int32())]
+                columns = [pa.array(hashes.view(np.int64)), pa.array([item] * len(hashes), pa.int64()), pa.array(places, pa.int32()), pa.array(lengths, pa.int32())]
                 yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.ListArray.from_arrays(borders, pa.array(bits))], names=["hash", "item", "item_at", "bits"]
+                    [*columns, pa.ListArray.from_arrays(borders, pa.array(bits))], names=["hash", "item", "item_at", "run", "bits"]
                 )
 
-    return items.mapInArrow(run, "hash long, item long, item_at int, bits array<long>")
+    return items.mapInArrow(run, "hash long, item long, item_at int, run int, bits array<long>")
 
 
 def seed_filter(found: DataFrame, size: int) -> np.ndarray:
@@ -104,13 +128,14 @@ def find_leaks(
     in ``penalty`` + 1 may differ. The best stretch is returned, the first one
     among equals. Words are runs of letters and digits in lower case.
 
-    Null and empty texts, and benchmark texts shorter than every seed, are found
-    nowhere. Rows that share an id count as one document, a document without an
+    Benchmark texts of fewer than nine words are found where all their words
+    stand in a row. Null and empty texts are found nowhere. Rows that share an id count as one document, a document without an
     id is reported with null. Other columns are not read.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_id).cast("long").alias("item"), utf8(item_text).alias("item_text"))
     tests = cut_lineage(benchmark_seeds(items, seeds, filter_size))
+    runs = [row.run for row in tests.where("run > 0").select("run").distinct().collect()]  # fewer than HALVED_WORDS lengths
     known = spark.sparkContext.broadcast(seed_filter(tests, filter_size))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +145,12 @@ def find_leaks(
         for batch in small_batches(batches, 1):
             rows = []
             for owner, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes, places = seed_hashes(text_words(value), seeds)
+                words = text_words(value)
+                hashes, places = seed_hashes(words, seeds)
+                if runs:
+                    found_runs = [run_hashes(words, run) for run in runs]
+                    hashes = np.concatenate([hashes, *found_runs])
+                    places = np.concatenate([places, *[np.arange(len(found)) for found in found_runs]])
                 first, second = filter_places(hashes, filter_size)
                 hit = np.flatnonzero(present(first))
                 hit = hit[present(second[hit])]

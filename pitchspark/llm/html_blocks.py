@@ -29,6 +29,8 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
+#: Elements for running text and its headings. The others hold labels and buttons as well.
+TEXT_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
 #: Elements that can't hold main text.
 ASIDE_ELEMENTS = frozenset("nav footer aside form menu dialog".split())
 #: Words in a class, id or role that mark what stands around the main text.
@@ -53,6 +55,7 @@ class Block:
 
     text: str
     link_chars: int
+    element: str
     section: int
     is_article: bool
     is_aside: bool
@@ -77,7 +80,7 @@ def page_blocks(html: str) -> list[Block]:
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, len(" ".join(unescape("".join(links)).split())), *opened[-1][1:]))
+            blocks.append(Block(text, len(" ".join(unescape("".join(links)).split())), *opened[-1]))
         parts.clear()
         links.clear()
 
@@ -111,26 +114,35 @@ def page_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def is_fluent(text: str, min_stop_density: float) -> bool:
+    words = WORD.findall(text.lower())
+    return sum(word in STOP_WORDS for word in words) >= min_stop_density * len(words)
+
+
 def label_blocks(blocks: list[Block], max_link_density: float, min_stop_density: float, min_chars: int) -> None:
+    has_article = any(block.is_article for block in blocks)
     for block in blocks:
-        words = WORD.findall(block.text.lower())
-        stops = sum(word in STOP_WORDS for word in words)
         if block.is_aside or block.link_chars > max_link_density * len(block.text):
             block.main = False
-        elif len(block.text) >= min_chars and stops >= min_stop_density * len(words):
-            block.main = True
+    long = [block for block in blocks if block.main is None and len(block.text) >= min_chars]
+    # Where no long block has stop words, no list fits the language, and length decides alone.
+    fluent = [block for block in long if is_fluent(block.text, min_stop_density)]
+    for block in fluent or [block for block in long if block.is_article or not has_article]:
+        block.main = True
     sections: dict[int, list[Block]] = {}
     for block in blocks:
         sections.setdefault(block.section, []).append(block)
     for members in sections.values():
-        # Asides inside an article say nothing about the text around them.
-        decided = [None if block.is_aside and block.is_article else block.main for block in members]
+        # Asides inside an article say nothing about the text around them, nor do those of a page with short blocks only.
+        silent = members[0].is_article or not any(block.main for block in members)
+        decided = [None if block.is_aside and silent else block.main for block in members]
         before, after = nearest(decided), nearest(decided[::-1])[::-1]
         for block, *sides in zip(members, before, after):
             if block.main is None:
                 around = [side for side in sides if side is not None]
-                # An article is main text unless its blocks say otherwise. Elsewhere both sides must be, and a page's ends are not.
-                block.main = (any(around) or not around) if block.is_article else all(sides)
+                # Outside an article, labels are main only between main blocks; a heading or paragraph of a page without one needs one neighbour.
+                inherits = block.is_article or (not has_article and block.element in TEXT_ELEMENTS)
+                block.main = (any(around) or not around) if inherits else all(sides)
 
 
 def nearest(labels: list[bool | None]) -> list[bool | None]:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from pitchspark.llm.bpe import encode_and_decode, encoder_of
 from pitchspark.llm.components import connected_components
-from pitchspark.llm.decontamination import drop_leaks, find_leaks
+from pitchspark.llm.decontamination import best_overlap, drop_leaks, find_leaks, text_words
 from pitchspark.llm.html_blocks import extract_main_text, main_text
 from pitchspark.llm.license_templates import NOTICES, PHRASES, compile_template, find_notices, match_end
 from pitchspark.llm.line_dedup import drop_repeated_lines
@@ -149,6 +149,29 @@ def test_leaks_survive_substitutions_and_phrases_do_not_count(spark):
     assert sorted(row.doc_id for row in drop_leaks(docs, benchmark).collect()) == [2, 3]
 
 
+def test_short_benchmark_texts_are_found(spark):
+    texts = {size: [f"w{size}x{at}" for at in range(size)] for size in (1, 3, 8, 9, 10, 11, 12)}
+    docs, wanted = [], set()
+    for size, words in texts.items():
+        for changed in [None, *range(size if size >= 9 else 0)]:
+            said = [word if at != changed else "other" for at, word in enumerate(words)]
+            wanted.add((len(docs), size))
+            docs.append((len(docs), f"{prose(len(docs), 20)} {' '.join(said)} {prose(size, 20)}"))
+        docs.append((len(docs), f"{prose(len(docs), 20)} {' '.join(words[: size // 2])}"))
+    items = [(size, " ".join(words)) for size, words in texts.items()] + [(90, None), (91, ""), (92, "?!")]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {(row.doc_id, row.item_id): row.n_equal for row in find_leaks(docs, items).collect()}
+
+    def equal_words(text, words):
+        """The most equal words over all ways to lay ``words`` on the text."""
+        said, item = (text_words(value.encode()) for value in (text, " ".join(words)))
+        return max(best_overlap(said, item, shift, 3)[0] for shift in range(1 - len(item), len(said)))
+
+    best = {(row.doc_id, size): equal_words(row.text, words) for row in docs.collect() for size, words in texts.items()}
+    assert got == {pair: equal for pair, equal in best.items() if equal >= 0.8 * pair[1]} and wanted >= set(got)
+    assert {size for _, size in got} == set(texts)
+
+
 def test_templates_accept_optional_and_replaced_words_only():
     template = compile_template("t", "[this {2} is] released under the mit license [version {1}]")
     end = lambda text: match_end(template, text.encode().split(), 0)
@@ -221,6 +244,18 @@ def test_pages_keep_articles_and_lose_the_rest():
     assert main_text(f"<div>Menu</div><div>{long}</div><div>Yes.</div><div>{long}</div><div>Top</div>") == f"{long}\n\nYes.\n\n{long}"
 
 
+# Made-up pages without an article, in languages with and without a list of stop words.
+@pytest.mark.parametrize("long", [
+    "It is the text of a page that has no article, and it is as long as it has to be to count.",
+    "Команда выиграла решающий матч сезона и поднялась на первое место турнирной таблицы перед зимним перерывом.",
+    "試合は後半に入ってから動き、" * 8,
+])
+def test_pages_without_an_article_keep_headlines_and_last_paragraphs(long):
+    page = "<nav><a href=/>Home</a></nav><div>Menu</div><h1>Headline</h1><p>{0}</p><p>{0}</p><p>The end.</p><div>Top</div><footer>us</footer>"
+    assert main_text(page.format(long)).split("\n\n") == ["Headline", long, long, "The end."]
+    assert main_text("<nav>Home</nav><p>A short page.</p><footer>us</footer>") == "A short page."
+
+
 def test_quality_rules_reject_signs_and_keep_prose(spark):
     rows = [(i, prose(i, 120), "en") for i in range(60)]
     rows += [(100, " ".join(f"{word}&%#" for word in prose(100, 120).split()), "en"), (101, prose(101, 40), "en"), (102, "ka lo mi " * 40, "en")]
