@@ -25,11 +25,14 @@ from pitchspark import schemas
 from pitchspark.sources.events import flatten_events
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-TOTAL_COLUMNS = ["match_id", "team_id", "shots", "goals", "xg_total", "passes", "completed_passes"]
+TOTAL_COLUMNS = ["match_id", "team_id", "events", "shots", "goals", "xg_total", "passes", "completed_passes"]
 
 
 def live_match_totals(events: DataFrame) -> DataFrame:
-    """Streaming totals of shots, goals, xG and passes per (match_id, team_id) over distinct events."""
+    """Totals of events, shots, goals, xG and passes per (match_id, team_id) over distinct events.
+
+    ``events`` may be a stream or a finished table.
+    """
     flat = flatten_events(events).select("event_id", "match_id", "team_id", "event_type", "shot_outcome", "xg",
                                          "pass_outcome")
     distinct = flat.dropDuplicates(["match_id", "event_id"])
@@ -38,6 +41,7 @@ def live_match_totals(events: DataFrame) -> DataFrame:
     one = F.lit(1).cast("bigint")
     zero = F.lit(0).cast("bigint")
     return distinct.groupBy("match_id", "team_id").agg(
+        F.count(F.lit(1)).alias("events"),
         F.sum(F.when(shot, one).otherwise(zero)).alias("shots"),
         F.sum(F.when(shot & (F.col("shot_outcome") == "Goal"), one).otherwise(zero)).alias("goals"),
         F.sum(F.when(shot & F.col("xg").isNotNull(), F.col("xg")).otherwise(F.lit(0.0))).alias("xg_total"),
@@ -75,3 +79,22 @@ def read_totals(spark: SparkSession, sink_dir: str) -> DataFrame:
     latest = rows.groupBy("match_id", "team_id").agg(
         F.max_by(F.struct(*TOTAL_COLUMNS[2:]), F.col("batch_id")).alias("t"))
     return latest.select("match_id", "team_id", *[F.col(f"t.{c}").alias(c) for c in TOTAL_COLUMNS[2:]])
+
+
+def compare_totals(live: DataFrame, finished: DataFrame) -> DataFrame:
+    """``live`` totals with ``batch_agrees``: whether those of the finished table are the same.
+
+    xG may differ by a billionth of its value, because sums depend on their
+    order. A team-match that only one side has is kept and does not agree.
+    """
+    live, finished = live.select(*TOTAL_COLUMNS).alias("live"), finished.select(*TOTAL_COLUMNS).alias("finished")
+    side = lambda name: (F.col(f"live.{name}"), F.col(f"finished.{name}"))
+    same_key = side("match_id")[0].eqNullSafe(side("match_id")[1]) & side("team_id")[0].eqNullSafe(side("team_id")[1])
+    one, other = side("xg_total")
+    agrees = F.abs(one - other) <= 1e-9 * F.greatest(F.abs(one), F.abs(other))
+    for name in TOTAL_COLUMNS[2:]:
+        if name != "xg_total":
+            agrees = agrees & (side(name)[0] == side(name)[1])
+    keys = [F.coalesce(*side(name)).alias(name) for name in TOTAL_COLUMNS[:2]]
+    return live.join(finished, same_key, "full").select(
+        *keys, *[F.col(f"live.{name}") for name in TOTAL_COLUMNS[2:]], F.coalesce(agrees, F.lit(False)).alias("batch_agrees"))
