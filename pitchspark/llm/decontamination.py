@@ -22,7 +22,7 @@ from pitchspark.session import cut_lineage
 SEEDS = ("1110100101", "11010001011", "1100110010001")
 #: Texts with fewer words are also joined by runs of neighbouring words, because few places of a seed fit into them.
 SEEDED_WORDS = 12
-#: The fewest words of a text in which one differing word is accepted wherever it stands.
+#: From so many words on, either half of a short text is searched for, so one differing word does not hide it from the comparison.
 HALVED_WORDS = 9
 
 
