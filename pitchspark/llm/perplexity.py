@@ -30,8 +30,6 @@ ORDER = 4
 LETTERS = np.array([chr(code).isalnum() for code in range(128)] + [True], np.int64)
 #: Distinct words of a language that a task counts before it hands on the counts.
 COUNTED_WORDS = 50_000
-#: Distinct words of a language whose losses a task remembers.
-REMEMBERED_WORDS = 100_000
 
 
 def characters(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -165,26 +163,33 @@ class HashArray:
 
 @dataclass
 class SpellingModel:
-    """The shares of grams and the back-off weights of contexts.
+    """The chances of grams and the back-off weights of contexts.
 
-    ``entropy`` is the loss of the words it was counted from, per letter. Signs add
+    A gram's chance is that of its last character after the others. One that was
+    never counted has the chance of the longest shorter gram that was, times the
+    weights of the contexts left out. ``entropy`` is the loss of the words it was counted from, per letter. Signs add
     to a text's loss but not to its letters, so a text full of them stands out.
     """
 
-    shares: HashArray
+    chances: HashArray
     backoffs: HashArray
     characters: int
     entropy: float = 0.0
 
     def losses(self, codes: np.ndarray, place: np.ndarray) -> np.ndarray:
         """The negative log-likelihood of each character but the first ones, given those before it."""
-        keys = suffix_keys(codes)
-        chance = np.full(len(codes), 1.0 / (self.characters + 1))
-        for n in range(1, ORDER + 1):
-            at = np.flatnonzero(place >= max(1, n - 1))
-            chance[at] *= self.backoffs.get(keys[n - 1][at - 1], 1.0)
-            chance[at] += self.shares.get(keys[n][at], 0.0)
-        return np.where(place > 0, -np.log(chance), 0.0)
+        keys, sizes = suffix_keys(codes), np.minimum(place + 1, ORDER)
+        chance = np.where(place > 0, self.chances.get(np.choose(sizes, keys), 0.0), 1.0)
+        at = np.flatnonzero(chance == 0)
+        weight, n = np.ones(len(at)), sizes[at]
+        while len(at):
+            weight *= self.backoffs.get(np.choose(n - 1, [key[at - 1] for key in keys]), 1.0)
+            n -= 1
+            shorter = np.where(n > 0, self.chances.get(np.choose(n, [key[at] for key in keys]), 0.0), 1.0 / (self.characters + 1))
+            chance[at] = weight * shorter
+            unknown = shorter == 0
+            at, weight, n = at[unknown], weight[unknown], n[unknown]
+        return -np.log(chance)
 
     def word_losses(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The loss and the number of letters of each word."""
@@ -193,6 +198,16 @@ class SpellingModel:
         return np.add.reduceat(self.losses(codes, place), starts), np.add.reduceat(is_letter(codes), starts)
 
 
+def all_chances(grams: np.ndarray, endings: np.ndarray, share: np.ndarray, backoff: np.ndarray, characters: int) -> np.ndarray:
+    """The chance of every gram: its own share, and the chance of its ending (the gram without its first character) by the weight of its context."""
+    order = np.argsort(grams)
+    shorter = np.where(endings == 0, len(grams), order[np.searchsorted(grams, endings, sorter=order) % len(grams)])
+    chances = np.full(len(grams) + 1, 1.0 / (characters + 1))
+    for _ in range(ORDER):  # each step settles the grams that are one character longer
+        chances[:-1] = share + backoff * chances[shorter]
+    return chances[:-1]
+
+
 def is_letter(codes: np.ndarray) -> np.ndarray:
     """1 for ASCII letters and digits and for all characters beyond ASCII, else 0."""
     return LETTERS[np.minimum(codes, 128)]
@@ -210,21 +225,23 @@ def fit_spelling(docs: DataFrame, text: str = "text", language: str = "lang") ->
         for batch in batches:
             grams = batch.column(1).to_pylist()
             inner = np.array([len(gram) > 1 for gram in grams], bool)
-            contexts = np.zeros(len(grams), np.uint64)
+            contexts, endings = np.zeros((2, len(grams)), np.uint64)
             contexts[inner] = gram_keys([gram[:-1] for gram in grams if len(gram) > 1])
-            keys = [pa.array(column.view(np.int64)) for column in (gram_keys(grams), contexts)]
+            endings[inner] = gram_keys([gram[1:] for gram in grams if len(gram) > 1])
+            keys = [pa.array(column.view(np.int64)) for column in (gram_keys(grams), contexts, endings)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *keys, *batch.columns[2:]], names=names)
 
     counted = cut_lineage(count_grams(docs, text, language))
-    names = ["language", "gram", "context", "share", "backoff"]
-    table = kneser_ney(counted).mapInArrow(keyed, "language string, gram long, context long, share double, backoff double").toArrow()
+    names = ["language", "gram", "context", "ending", "share", "backoff"]
+    table = kneser_ney(counted).mapInArrow(keyed, "language string, gram long, context long, ending long, share double, backoff double").toArrow()
     models = {}
     for name in pc.unique(table["language"]).to_pylist():
         rows = table.filter(pc.equal(table["language"], name))
-        grams, contexts = (rows[column].to_numpy().view(np.uint64) for column in ("gram", "context"))
+        grams, contexts, endings = (rows[column].to_numpy().view(np.uint64) for column in ("gram", "context", "ending"))
+        share, backoff = rows["share"].to_numpy(), rows["backoff"].to_numpy()
         distinct, first = np.unique(contexts, return_index=True)
-        shares, backoffs = HashArray.of(grams, rows["share"].to_numpy()), HashArray.of(distinct, rows["backoff"].to_numpy()[first])
-        models[name] = SpellingModel(shares, backoffs, int((contexts == 0).sum()))
+        characters = int((contexts == 0).sum())
+        models[name] = SpellingModel(HashArray.of(grams, all_chances(grams, endings, share, backoff, characters)), HashArray.of(distinct, backoff[first]), characters)
 
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
@@ -299,16 +316,6 @@ def judge_quality(
     """
     models = docs.sparkSession.sparkContext.broadcast(fit_spelling(docs, text, language))
     orders = docs.sparkSession.sparkContext.broadcast(fit_word_order(docs, text, language))
-    known: dict[str, dict[bytes, tuple[float, int]]] = {}
-
-    def losses_of(name: str, words: list[bytes]) -> np.ndarray:
-        """The loss and the letters of distinct words, remembered between batches."""
-        losses = known.setdefault(name, {})
-        if len(losses) > REMEMBERED_WORDS:
-            losses.clear()
-        if new := [word for word in words if word not in losses]:
-            losses.update(zip(new, zip(*(column.tolist() for column in models.value[name].word_losses(new)))))
-        return np.array([losses[word] for word in words]).reshape(-1, 2)
 
     def judge(texts: pa.Array, languages: pa.Array) -> list[pa.Array]:
         rows: list[tuple] = [()] * len(texts)
@@ -324,7 +331,8 @@ def judge_quality(
             if len(numbers):  # a language may have empty texts alone
                 halves = np.repeat([half_of(value) for value in values.to_pylist()], np.diff(borders))
                 order = orders.value[name].losses[halves, pairs_of(classes_of(words)[numbers], borders)]
-                found = np.column_stack([losses_of(name, words)[numbers], order])
+                loss, letters = models.value[name].word_losses(words)
+                found = np.column_stack([loss[numbers], letters[numbers], order])
             totals = np.concatenate([np.zeros((1, 3)), np.cumsum(found, axis=0)])[borders]
             hashes = word_hashes(words)[numbers]
             for at, value, start, end, (loss, letters, order) in zip(own, values.to_pylist(), borders, borders[1:], np.diff(totals, axis=0)):

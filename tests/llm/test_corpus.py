@@ -19,7 +19,7 @@ from pitchspark.llm.html_blocks import extract_main_text, main_text
 from pitchspark.llm.license_templates import NOTICES, PHRASES, compile_template, find_notices, match_end
 from pitchspark.llm.line_dedup import drop_repeated_lines
 from pitchspark.llm.near_duplicates import compare_groups, near_duplicates
-from pitchspark.llm.perplexity import judge_quality
+from pitchspark.llm.perplexity import fit_spelling, judge_quality, laid_out
 from pitchspark.llm.sequences import open_sequences, read_documents, sequence, write_sequences
 from pitchspark.llm.storage import new_file
 from pitchspark.llm.token_files import count_document_tokens
@@ -293,6 +293,15 @@ def test_a_language_without_words_has_no_losses(spark):
     assert [(row.n_words, row.excess_loss is None, row.kept) for row in got] == [(0, True, False), (0, True, False), (60, False, True)]
 
 
+def test_chances_of_all_characters_after_a_beginning_add_up_to_one(spark):
+    model = fit_spelling(spark.createDataFrame([(prose(i, 5), "en") for i in range(4)], "text string, lang string"))["en"]
+    seen = sorted({letter for i in range(4) for word in prose(i, 5).split() for letter in word + "\n"})
+    assert model.characters == len(seen)
+    for beginning in (" ", " k", " ka", " karan", " kzz", " zzzz", " ranzk"):
+        codes, place, ends = laid_out([beginning + letter for letter in [*seen, "é"]])
+        assert np.exp(-model.losses(codes, place)[ends]).sum() == pytest.approx(1)
+
+
 def test_short_words_have_their_own_class_and_long_ones_that_of_their_ending():
     found = classes_of([b"", b"the", b"then", b"walking", b"thinking", b"ing", "né".encode(), b"the"]).tolist()
     assert found[1] == found[7] != found[2] and found[3] == found[4] != found[5] and all(0 < number < CLASSES for number in found)
