@@ -53,6 +53,13 @@ def vectors_of(column: pa.Array, dimensions: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions)
 
 
+def slices_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in parts of at most ``BLOCK``, so that a matrix of distances to them stays small whatever the size of the batches."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BLOCK):
+            yield batch.slice(start, BLOCK)
+
+
 def guests_of(rows: DataFrame, k: int) -> list:
     """Up to ``k`` rows of each of ``k`` + 1 groups: at least ``k`` of them, or all there are, are of another group than any row."""
     groups = rows.groupBy("group").agg(F.count(F.lit(1)).alias("size")).orderBy(F.desc("size"), "group").limit(k + 1)
@@ -128,10 +135,10 @@ def share_right(points: DataFrame, found: DataFrame, k: int = 5, sample: int = 5
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least = np.full((len(ids), k), np.inf)
-        for batch in batches:
-            distance = gaps(vectors, vectors_of(batch.column(1), vectors.shape[1]))
-            distance[groups[:, None] == batch.column(0).to_numpy()] = np.inf
-            least = np.sort(np.concatenate([least, distance], axis=1), axis=1)[:, :k]
+        for part in slices_of(batches):
+            distance = gaps(vectors, vectors_of(part.column(1), vectors.shape[1]))
+            distance[groups[:, None] == part.column(0).to_numpy()] = np.inf
+            least = np.partition(np.concatenate([least, distance], axis=1), k - 1, axis=1)[:, :k]
         owner, place = np.nonzero(np.isfinite(least))
         yield pa.RecordBatch.from_arrays([pa.array([ids[at] for at in owner], pa.string()), pa.array(least[owner, place])], names=["id", "true_gap"])
 

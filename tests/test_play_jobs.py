@@ -1,6 +1,7 @@
 """Possessions and projected tables against their SQL, zone values by repeated play, and shots against all others."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,13 @@ def test_alike_rows_are_found(spark):
     assert right >= 0.9 and abs(alike.share_right(points, found) - right) < 0.05
 
 
+def test_large_batches_are_compared_in_parts():
+    batches = [pa.RecordBatch.from_arrays([pa.array(range(start, start + size), pa.int64())], ["at"]) for start, size in [(0, 2 * alike.BLOCK + 7), (5000, 3), (6000, 0)]]
+    parts = list(alike.slices_of(batches))
+    assert [part.num_rows for part in parts] == [alike.BLOCK, alike.BLOCK, 7, 3]
+    assert pa.Table.from_batches(parts) == pa.Table.from_batches(batches)
+
+
 def test_few_others_are_all_listed(spark):
     rows = [("a", 1, [0.0]), ("b", 1, [1.0]), ("c", 2, [3.0]), ("d", 3, [3.0])]
     points = spark.createDataFrame(rows, "id string, group long, vector array<double>")
