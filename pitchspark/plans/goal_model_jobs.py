@@ -7,6 +7,7 @@ grouped aggregate. Tree models are MLlib estimators.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -24,6 +25,8 @@ from pitchspark.plans.diagnostic_jobs import REGULARIZED_FEATURES, REGULARIZED_M
 SEED = 42
 FEATURES = REGULARIZED_FEATURES
 TREE_MODELS = ["tree", "forest", "boosting"]
+#: Growing the trees takes hundreds of short passes over the rows, whose time depends on the number of tasks.
+ROWS_A_TASK = 50_000
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +43,15 @@ def tree_estimator(kind: str):
     return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.02, subsamplingRate=0.5, **common)
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """The same rows in as many partitions as their number asks for, in an order that does not depend on the cluster."""
+    count = max(math.ceil(rows.count() / ROWS_A_TASK), 1)
+    return rows.repartition(count, "match_id", "team_id").sortWithinPartitions("match_id", "team_id")
+
+
 def fit_trees(train: DataFrame, kinds=TREE_MODELS) -> dict:
     """Fit the tree models concurrently (each fit is its own set of Spark jobs)."""
-    rows = assemble(train, FEATURES).withColumn(TARGET, F.col(TARGET).cast("double")).cache()
+    rows = assemble(packed(train), FEATURES).withColumn(TARGET, F.col(TARGET).cast("double")).cache()
     with ThreadPoolExecutor(max_workers=len(kinds)) as pool:
         fitted = list(pool.map(lambda k: tree_estimator(k).fit(rows), kinds))
     return dict(zip(kinds, fitted))
