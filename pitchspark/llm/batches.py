@@ -20,6 +20,8 @@ from pyspark.sql.types import StringType, StructType
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of texts that a task works on at a time; a longer text is worked on alone.
 SLICE_BYTES = 4 << 20
+#: A bit set with fewer set bits than one in so many is larger than it needs to be.
+SPARSE = 256
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -116,17 +118,28 @@ def window_hashes(hashes: np.ndarray, offsets: Sequence[int]) -> np.ndarray:
     return mixed
 
 
+def folded(bits: np.ndarray) -> np.ndarray:
+    """A packed bit set, cut in halves that are laid on each other while few bits are set.
+
+    A place in the new set is the old place modulo the new size. At most one bit in SPARSE is set after a fold.
+    """
+    while len(bits) % 2 == 0 and int(np.bitwise_count(bits).sum()) * SPARSE <= 4 * len(bits):
+        bits = bits[: len(bits) // 2] | bits[len(bits) // 2 :]
+    return bits
+
+
 def likely_matches(df: DataFrame, key: str, other: DataFrame, other_key: str, size: int = 1 << 27) -> DataFrame:
     """The rows of ``df`` whose ``key`` is in ``other``, and perhaps a few more: what a join needs to shuffle.
 
-    A bit set of ``size`` bits is broadcast, whatever the size of ``other``.
+    A bit set is broadcast, of ``size`` bits at most, whatever the size of ``other``, and of fewer if it has few keys.
     """
-    bit = lambda column: F.pmod(F.xxhash64(F.col(column)), F.lit(size))
-    words = other.select(bit(other_key).alias("bit")).groupBy((F.col("bit") / 64).cast("long").alias("at"))
+    bit = lambda column, size: F.pmod(F.xxhash64(F.col(column)), F.lit(size))
+    words = other.select(bit(other_key, size).alias("bit")).groupBy((F.col("bit") / 64).cast("long").alias("at"))
     rows = words.agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toPandas()
     packed = np.zeros(size // 64, np.int64)
     packed[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    known = df.sparkSession.sparkContext.broadcast(packed.view(np.uint8))
+    packed = folded(packed.view(np.uint8))
+    known = df.sparkSession.sparkContext.broadcast(packed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,4 +147,4 @@ def likely_matches(df: DataFrame, key: str, other: DataFrame, other_key: str, si
             hit = known.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
             yield batch.filter(pa.array(hit)).select(range(batch.num_columns - 1))
 
-    return df.select("*", bit(key).alias("bit")).mapInArrow(run, df.schema)
+    return df.select("*", bit(key, 8 * len(packed)).alias("bit")).mapInArrow(run, df.schema)

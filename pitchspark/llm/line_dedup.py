@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchspark.llm.batches import free_name, small_batches, utf8, with_computed
+from pitchspark.llm.batches import folded, free_name, small_batches, utf8, with_computed
 from pitchspark.session import cut_lineage
 
 SPACE = b" \t\n\v\f\r"
@@ -122,7 +122,7 @@ def drop_repeated_lines(
     rows without an id lose none. Other columns pass through; those named
     ``n_lines`` or ``n_dropped`` are replaced.
     """
-    twice = docs.sparkSession.sparkContext.broadcast(seen_twice(docs, text, min_chars, filter_size))
+    twice = docs.sparkSession.sparkContext.broadcast(folded(seen_twice(docs, text, min_chars, filter_size)))
 
     def suspected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
@@ -133,7 +133,7 @@ def drop_repeated_lines(
                 owners.extend([owner] * len(found))
             if not keys:
                 continue
-            bits = filter_bits(keys, filter_size)
+            bits = filter_bits(keys, 8 * len(twice.value))
             hit = ((twice.value[bits >> np.uint64(3)] >> (7 - (bits & np.uint64(7))).astype(np.uint8)) & 1).all(axis=1)
             at = np.flatnonzero(hit)
             yield pa.RecordBatch.from_arrays(

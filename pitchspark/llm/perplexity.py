@@ -260,6 +260,7 @@ def fit_spelling(docs: DataFrame, text: str = "text", language: str = "lang") ->
     sums = counted.mapInArrow(weighed, "language string, loss double, letters long").groupBy("language").agg(F.sum("loss"), F.sum("letters"))
     for name, loss, letters in sums.collect():
         models[name].entropy = loss / max(1, letters)
+    shared.destroy()  # its copies would stay on every executor's disk
     return models
 
 

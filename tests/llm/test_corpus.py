@@ -80,6 +80,16 @@ def test_a_crowded_filter_gives_the_same_lines(spark):
     assert wide.text.tolist() == narrow.text.tolist() and wide.n_dropped.tolist() == [200] * 5 + [0]
 
 
+def test_what_every_executor_gets_follows_the_number_of_texts(spark, monkeypatch):
+    sent, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(value) or broadcast(self, value))
+    shared = " ".join(WORDS)
+    docs = spark.createDataFrame([(i, f"{shared}\n{i} {prose(3, 60)}") for i in range(6)], "doc_id long, text string")
+    assert drop_repeated_lines(docs).where("n_dropped = 1").count() == 5
+    assert near_duplicates(docs).where("component_id = 0").count() == 6
+    assert len(sent) >= 2 and max(value.nbytes for value in sent) < 10_000
+
+
 def brute_components(texts):
     sets = {}
     for i, text in texts:
