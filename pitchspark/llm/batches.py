op4_repeated_lines, pipeline: remove common lines without shuffling the texts

Symptom: removing repeated lines shuffled 607 MB for 0.51 GB of documents.
Evidence: 563 MB of that were whole texts, sent to a join with the lines that each document loses. Yet there were only 7944 repeated lines.
Fix: every task gets up to 131,072 of the most common repeated lines, each with the document that keeps it, and cuts them where the texts are read. Only documents that lose a less common line are still shuffled. The results are the same.
Effect: at 0.6 GB of input CPU 267 -> 234 s, shuffle 0.73 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 136 -> 36 MB; at 6 GB of input CPU 944 -> 799 s, shuffle 7.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 18.11 -> 18.11 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 143 -> 42 MB; with hot keys, at 0.6 GB of input CPU 194 -> 191 s, shuffle 0.22 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 69 -> 35 MB.

@@ -128,23 +128,44 @@ def folded(bits: np.ndarray) -> np.ndarray:
     return bits
 
 
+def key_bit(key: Column, size: int) -> Column:
+    """The place of ``key`` in a bit set of ``size`` bits."""
+    return F.pmod(F.xxhash64(key), F.lit(size))
+
+
+def key_bits(df: DataFrame, key: str, size: int) -> np.ndarray:
+    """The packed bits of the keys in ``df``: of ``size`` at most, and fewer if there are few keys."""
+    words = df.select(key_bit(F.col(key), size).alias("bit")).groupBy((F.col("bit") / 64).cast("long").alias("at"))
+    rows = words.agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toPandas()
+    packed = np.zeros(size // 64, np.int64)
+    packed[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return folded(packed.view(np.uint8))
+
+
+def is_set(packed: np.ndarray, bits: pa.Array) -> pa.Array:
+    """Whether each of ``bits`` is set in ``packed``."""
+    bits = bits.to_numpy()
+    return pa.array(packed[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1)
+
+
+def likely_in(other: DataFrame, other_key: str, key: Column, size: int = 1 << 27) -> Column:
+    """True where ``key`` is in ``other``, and perhaps for a few more keys. Only the keys go to Python."""
+    packed = key_bits(other, other_key, size)
+    known = other.sparkSession.sparkContext.broadcast(packed)
+    return F.arrow_udf(lambda bits: is_set(known.value, bits), "boolean")(key_bit(key, 8 * len(packed)))
+
+
 def likely_matches(df: DataFrame, key: str, other: DataFrame, other_key: str, size: int = 1 << 27) -> DataFrame:
     """The rows of ``df`` whose ``key`` is in ``other``, and perhaps a few more: what a join needs to shuffle.
 
     A bit set is broadcast, of ``size`` bits at most, whatever the size of ``other``, and of fewer if it has few keys.
     """
-    bit = lambda column, size: F.pmod(F.xxhash64(F.col(column)), F.lit(size))
-    words = other.select(bit(other_key, size).alias("bit")).groupBy((F.col("bit") / 64).cast("long").alias("at"))
-    rows = words.agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toPandas()
-    packed = np.zeros(size // 64, np.int64)
-    packed[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    packed = folded(packed.view(np.uint8))
+    packed = key_bits(other, other_key, size)
     known = df.sparkSession.sparkContext.broadcast(packed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = batch.column(batch.num_columns - 1).to_numpy()
-            hit = known.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
-            yield batch.filter(pa.array(hit)).select(range(batch.num_columns - 1))
+            hit = is_set(known.value, batch.column(batch.num_columns - 1))
+            yield batch.filter(hit).select(range(batch.num_columns - 1))
 
-    return df.select("*", bit(key, 8 * len(packed)).alias("bit")).mapInArrow(run, df.schema)
+    return df.select("*", key_bit(F.col(key), 8 * len(packed)).alias("bit")).mapInArrow(run, df.schema)

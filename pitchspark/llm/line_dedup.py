@@ -3,6 +3,10 @@
 Two Bloom filters of a fixed size hold the line hashes seen once and those seen
 again. Only lines that the second filter suspects are shuffled, to count their
 documents exactly and to choose the document that keeps them.
+
+Texts stay where they are read: every task gets the most common of the repeated
+lines, up to a fixed number. Only documents that lose other lines are shuffled, to
+join them with those lines.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchspark.llm.batches import folded, free_name, small_batches, utf8, with_computed
+from pitchspark.llm.batches import folded, free_name, likely_in, small_batches, utf8, with_computed
 from pitchspark.session import cut_lineage
 
 SPACE = b" \t\n\v\f\r"
@@ -100,6 +104,17 @@ def seen_twice(docs: DataFrame, text: str, min_chars: int, size: int) -> np.ndar
     return packed
 
 
+def common_from(repeated: DataFrame, most: int) -> tuple[int, bool]:
+    """The least number of ``documents`` that ``most`` of the lines or fewer reach, and whether all lines reach it."""
+    least, lines = 1 << 62, 0
+    for row in repeated.groupBy("documents").agg(F.count(F.lit(1)).alias("lines")).orderBy(F.desc("documents")).collect():
+        lines += row.lines
+        if lines > most:
+            return least, False
+        least = row.documents
+    return least, True
+
+
 def drop_repeated_lines(
     docs: DataFrame,
     text: str = "text",
@@ -107,6 +122,7 @@ def drop_repeated_lines(
     min_chars: int = 40,
     min_documents: int = 5,
     filter_size: int = 1 << 28,
+    common_lines: int = 1 << 17,
 ) -> DataFrame:
     """``docs`` without the lines that ``min_documents`` documents or more hold, plus ``n_lines`` and ``n_dropped``.
 
@@ -144,36 +160,44 @@ def drop_repeated_lines(
     suspects = cut_lineage(
         docs.select(F.col(doc_id).cast("long").alias("owner"), utf8(text)).mapInArrow(suspected, "line binary, owner long")
     )
-    repeated = (
+    repeated = cut_lineage(
         suspects.groupBy("line")
         .agg(F.count(F.lit(1)).alias("documents"), F.max("owner").alias("keeper"))
-        .where(F.col("documents") >= min_documents)
-        .select("line", "keeper")
+        .where((F.col("documents") >= min_documents) & F.col("keeper").isNotNull())
     )
-    loser, lines = free_name(docs, "loser"), free_name(docs, "lines")
-    losses = (
-        suspects.join(repeated, "line")
-        .where(F.col("owner") < F.col("keeper"))
-        .groupBy(F.col("owner").alias(loser))
-        .agg(F.collect_set("line").alias(lines))
-    )
-
-    def without_lines(texts: pa.Array, lost: pa.Array) -> list[pa.Array]:
+    least, complete = common_from(repeated, common_lines)
+    common = docs.sparkSession.sparkContext.broadcast(repeated.where(F.col("documents") >= least).select("line", "keeper").toArrow())
+    keepers: dict[bytes, int] = {}  # a task fills its own copy
+    owner, lines = F.col(doc_id).cast("long"), free_name(docs, "lines")
+    joined = docs.withColumn(lines, F.lit(None).cast("array<binary>"))
+    if not complete:
+        loser = free_name(docs, "loser")
+        losses = cut_lineage(
+            suspects.join(repeated.where(F.col("documents") < least), "line")
+            .where(F.col("owner") < F.col("keeper"))
+            .groupBy(F.col("owner").alias(loser))
+            .agg(F.collect_set("line").alias(lines))
+        )
+        loses = likely_in(losses, loser, owner)
+        joined = joined.where(~loses).union(docs.where(loses).join(losses, owner == F.col(loser), "left").drop(loser))
+
+    def without_lines(texts: pa.Array, lost: pa.Array, owners: pa.Array) -> list[pa.Array]:
+        if not keepers:
+            keepers.update(zip(*(column.to_pylist() for column in common.value.columns)))
         kept, counts, dropped = [], [], []
-        for value, keys in zip(texts.to_pylist(), lost.to_pylist()):
-            total = value.count(b"\n") + 1
-            gone = 0
-            if keys:
-                keys = set(keys)
-                lines = [line for line in value.split(b"\n") if line_key(line.lower(), min_chars) not in keys]
-                gone, value = total - len(lines), b"\n".join(lines)
-            kept.append(value)
+        for value, keys, owner in zip(texts.to_pylist(), lost.to_pylist(), owners.to_pylist()):
+            lines = value.split(b"\n")
+            total = len(lines)
+            if owner is not None:
+                keys = set(keys or ())
+                found = [line_key(line, min_chars) for line in value.lower().split(b"\n")]
+                lines = [line for line, key in zip(lines, found) if key not in keys and keepers.get(key, owner) <= owner]
+            kept.append(b"\n".join(lines) if len(lines) < total else value)
             counts.append(total)
-            dropped.append(gone)
+            dropped.append(total - len(lines))
         return [pa.array(kept, pa.binary()).view(pa.string()), pa.array(counts, pa.int64()), pa.array(dropped, pa.int64())]
 
-    joined = docs.join(losses, F.col(doc_id).cast("long") == F.col(loser), "left")
     cleaned = with_computed(
-        joined, text, without_lines, f"`{text}` string, n_lines long, n_dropped long", [F.col(lines)], drop=[loser, lines]
+        joined, text, without_lines, f"`{text}` string, n_lines long, n_dropped long", [F.col(lines), owner], drop=[lines]
     )
     return cleaned.select(*docs.columns, *[name for name in ("n_lines", "n_dropped") if name not in docs.columns])

@@ -80,6 +80,22 @@ def test_a_crowded_filter_gives_the_same_lines(spark):
     assert wide.text.tolist() == narrow.text.tolist() and wide.n_dropped.tolist() == [200] * 5 + [0]
 
 
+def test_texts_are_not_joined_with_the_common_lines(spark):
+    # Made-up lines for the test: one in all documents, one in five, and ids that are missing or come twice.
+    common, rarer = "This line of more than forty characters is common", "This line of more than forty characters is rarer"
+    ids = [None, 0, 1, 2, 3, 3, 4, 5, 6, 6]
+    rows = [(key, f"{i}\n{common}\n{rarer if i in (0, 1, 2, 4, 6) else 'end'}") for i, key in enumerate(ids)]
+    docs = spark.createDataFrame([*rows, (7, None), (None, "")], "doc_id long, text string")
+    joins = lambda df: df._jdf.queryExecution().sparkPlan().toString().count("Join")
+    counted = lambda df: sorted((str(row.doc_id), row.text, row.n_lines, row.n_dropped) for row in df.collect())
+    found = drop_repeated_lines(docs)
+    assert not joins(found)
+    dropped = {text: n for _, text, _, n in counted(found)}
+    assert sum(dropped.values()) == 7 + 3 and dropped[rows[0][1]] == dropped[rows[8][1]] == dropped[rows[9][1]] == 0
+    for most in (1, 0):
+        assert joins(part := drop_repeated_lines(docs, common_lines=most)) and counted(part) == counted(found)
+
+
 def test_what_every_executor_gets_follows_the_number_of_texts(spark, monkeypatch):
     sent, broadcast = [], type(spark.sparkContext).broadcast
     monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(value) or broadcast(self, value))
